@@ -116,14 +116,14 @@ SELECT unique_id, company, fetch_date, article_index,
 FROM e
 """
 
-_PARSED_SQL = """CASE WHEN regexp_full_match(published_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+PUBLISHED_AT_SQL = """CASE WHEN regexp_full_match(published_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
        THEN try_strptime(published_at || '+0000', '%Y-%m-%dT%H:%M:%SZ%z') END"""
 
 PARSE_PUBLISHED_AT_SQL = f"""
-SELECT unique_id, article_index, published_at, {_PARSED_SQL} AS pub_date FROM ({NEWS_EXPLODE_SQL})
+SELECT unique_id, article_index, published_at, {PUBLISHED_AT_SQL} AS pub_date FROM ({NEWS_EXPLODE_SQL})
 """
 
 NEWS_FLATTEN_SQL = f"""
-SELECT author, description, {_PARSED_SQL} AS pub_date, title, url, source_name, company
+SELECT author, description, {PUBLISHED_AT_SQL} AS pub_date, title, url, source_name, company
 FROM ({NEWS_EXPLODE_SQL})
 """
