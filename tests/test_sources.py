@@ -132,3 +132,38 @@ def test_unknown_table_type_is_rejected(spark, scratch):
 
     with pytest.raises(ValueError):
         typed_tables.create_table(spark, "t_unknown", scratch, "widgets")
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_news_search_matches_sql(spark, request, tables):
+    from tickercast.operators import search
+
+    d = request.getfixturevalue(tables)
+    got = ingest_jobs.news_search_job(spark, d, as_of="2025-05-31")
+    want = duck_rows(duck(d), search.NEWS_SEARCH_SQL_TEMPLATE.format(as_of="DATE '2025-05-31'"))
+    assert_same_rows(spark_rows(got), want)
+
+
+def test_news_backfill_matches_sql_and_reruns_clean(spark, sf001, scratch):
+    from tickercast.operators import search
+
+    got = ingest_jobs.news_backfill_job(spark, sf001, f"{scratch}/raw", f"{scratch}/q")
+    assert_same_rows(spark_rows(got), duck_rows(duck(sf001), search.NEWS_BACKFILL_SQL))
+    n = spark.read.parquet(f"{scratch}/raw").count()
+    ingest_jobs.news_backfill_job(spark, sf001, f"{scratch}/raw", f"{scratch}/q")
+    assert spark.read.parquet(f"{scratch}/raw").count() == n
+
+
+def test_search_whole_word_case_insensitive(spark):
+    from tickercast.operators import search
+
+    arts = spark.createDataFrame(
+        [("u1", "QRVX rises; qrvx again", None, dt.datetime(2024, 1, 2, 12)),
+         ("u2", "QRVXY is another ticker", "xQRVX too", dt.datetime(2024, 1, 2, 12)),
+         ("u3", "QRVX outside the range", None, dt.datetime(2024, 1, 9, 12))],
+        "url string, title string, description string, pub_date timestamp")
+    req = spark.createDataFrame([("QRVX", dt.date(2024, 1, 1), dt.date(2024, 1, 3), None),
+                                 ("QRVX", dt.date(2024, 1, 1), dt.date(2024, 1, 3), "de")],
+                                "company string, from_date date, to_date date, language string")
+    rows = search.news_search(req, arts, "2024-01-10").collect()
+    assert [(r.url, r.hits, r.rank, r.language) for r in rows] == [("u1", 2, 1, "en")]

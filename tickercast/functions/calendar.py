@@ -65,13 +65,24 @@ def next_session_table(holidays: DataFrame, first_day: dt.date, last_day: dt.dat
     return table.where(F.col("day") <= as_date(last_day))
 
 
-def attach_next_session(df: DataFrame, day_col: str, holidays: DataFrame, out_col: str = "next_session") -> DataFrame:
-    """``df`` with the first session strictly after ``day_col``; null days get null."""
-    bounds = df.agg(F.min(day_col).alias("lo"), F.max(day_col).alias("hi")).first()
-    if bounds["lo"] is None:
+def attach_next_session(df: DataFrame, day_col: str, holidays: DataFrame, out_col: str = "next_session",
+                        bounds: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """``df`` with the first session strictly after ``day_col``; null days get null.
+
+    ``bounds`` (first and last possible day) spare a pass over ``df`` to find
+    them, which matters when ``df`` is expensive to compute; days outside the
+    bounds get null.
+    """
+    if bounds is None:
+        row = df.agg(F.min(day_col).alias("lo"), F.max(day_col).alias("hi")).first()
+        bounds = (row["lo"], row["hi"])
+    lo, hi = bounds
+    if lo is None:
         return df.withColumn(out_col, F.lit(None).cast("date"))
-    table = next_session_table(holidays, bounds["lo"], bounds["hi"])
-    span = (bounds["hi"] - bounds["lo"]).days + 1
+    lo = lo if isinstance(lo, dt.date) else dt.date.fromisoformat(str(lo))
+    hi = hi if isinstance(hi, dt.date) else dt.date.fromisoformat(str(hi))
+    table = next_session_table(holidays, lo, hi)
+    span = (hi - lo).days + 1
     table = table.withColumnRenamed("day", "_day").withColumnRenamed("next_session", out_col)
     if span <= BROADCAST_CALENDAR_DAYS:
         table = F.broadcast(table)

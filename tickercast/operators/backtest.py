@@ -113,7 +113,8 @@ def walk_forward(panel: DataFrame, holidays: DataFrame, from_date, start, end,
     if span_days <= BROADCAST_CALENDAR_DAYS:
         sessions = F.broadcast(sessions)
     runs = runs.join(sessions, "run_date", "left_semi")
-    dated = attach_next_session(runs, "pub_date", holidays, "target_session")
+    dated = attach_next_session(runs, "pub_date", holidays, "target_session",
+                                bounds=(to_date(from_date), to_date(end)))
     closes = panel.select("company", F.col("pub_date").alias("target_session"), F.col("close").alias("true_value"))
     out = dated.join(closes, ["company", "target_session"], "left")
     return out.select("company", "run_date", utc_midnight(F.col("target_session")).alias("date"),

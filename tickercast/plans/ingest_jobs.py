@@ -319,6 +319,32 @@ def ingest_report(tickers: DataFrame, raw_news: DataFrame, raw_stocks: DataFrame
     )
 
 
+def news_search_job(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Answer every search request from the clean article table."""
+    from tickercast.operators.search import news_search
+    from tickercast.plans.run_dates import replay_as_of, to_date
+
+    as_of = to_date(as_of) if as_of is not None else replay_as_of(_read(spark, tables_dir, PRICE_BARS))
+    return news_search(_read(spark, tables_dir, SEARCH_REQUESTS), _read(spark, tables_dir, NEWS_ARTICLES), as_of)
+
+
+def news_backfill(spark: SparkSession, requests: DataFrame, articles: DataFrame, raw_table_path: str,
+                  quarantine_path: str) -> DataFrame:
+    """Run dated searches, validate their responses as the landing job does, and land them."""
+    from tickercast.operators.search import backfill_payloads
+
+    summary, landed = backfill_payloads(requests, articles)
+    ingest_news_batch(spark, landed, raw_table_path, quarantine_path)
+    return summary
+
+
+def news_backfill_job(spark: SparkSession, tables_dir: str, raw_table_path: str | None = None,
+                      quarantine_path: str | None = None) -> DataFrame:
+    return news_backfill(spark, _read(spark, tables_dir, SEARCH_REQUESTS), _read(spark, tables_dir, NEWS_ARTICLES),
+                         raw_table_path or fresh_dir(spark, "raw-news"),
+                         quarantine_path or fresh_dir(spark, "news-quarantine"))
+
+
 def ingest_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_report(_read(spark, tables_dir, SEARCH_REQUESTS), _read(spark, tables_dir, RAW_NEWS),
                          _read(spark, tables_dir, RAW_STOCKS))

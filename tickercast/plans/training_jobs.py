@@ -46,9 +46,12 @@ def next_trading_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attach_next_session(days, "day", _read(spark, tables_dir, HOLIDAYS)).select("day", "next_session")
 
 
-def prediction_rows(predictions: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Shape ``company, pub_date, predicted_value`` as predictions-table rows for the next session."""
-    dated = attach_next_session(predictions, "pub_date", holidays)
+def prediction_rows(predictions: DataFrame, holidays: DataFrame, bounds=None) -> DataFrame:
+    """Shape ``company, pub_date, predicted_value`` as predictions-table rows for the next session.
+
+    ``bounds`` are the first and last possible ``pub_date``, when known.
+    """
+    dated = attach_next_session(predictions, "pub_date", holidays, bounds=bounds)
     return dated.select(
         F.concat(F.col("company"), F.lit("_"), F.date_format("pub_date", "yyyy-MM-dd")).alias("model_name"),
         "company",
@@ -60,7 +63,8 @@ def prediction_rows(predictions: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def prediction_rows_job(spark: SparkSession, tables_dir: str, from_date=TRAINING_START) -> DataFrame:
     preds = regression.predict_next_close(build_panel(spark, tables_dir), from_date)
-    return prediction_rows(preds, _read(spark, tables_dir, HOLIDAYS))
+    newest = replay_as_of(_read(spark, tables_dir, PRICE_BARS)) - dt.timedelta(days=1)
+    return prediction_rows(preds, _read(spark, tables_dir, HOLIDAYS), bounds=(to_date(from_date), newest))
 
 
 def model_table_rows(frame: DataFrame, models: DataFrame) -> DataFrame:
@@ -89,7 +93,7 @@ def upsert_predictions(spark: SparkSession, rows: DataFrame, table_path: str) ->
         touched = existing.join(rows.select("session").distinct(), "session", "left_semi")
         kept = touched.join(rows.select("model_name"), "model_name", "left_anti")
         merged = kept.unionByName(rows.select(*kept.columns)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.repartition("session").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("session").parquet(table_path))
 
 
@@ -105,7 +109,8 @@ def train_and_predict(spark: SparkSession, panel: DataFrame, holidays: DataFrame
         return spark.createDataFrame([], PREDICTION_SCHEMA)
     frame = features.model_frame(panel, from_date).checkpoint(eager=True)
     models = regression.fit_from_frame(frame).checkpoint(eager=True)
-    preds = prediction_rows(regression.predict_from_frame(frame, models), holidays).checkpoint(eager=True)
+    bounds = (to_date(from_date), to_date(as_of))
+    preds = prediction_rows(regression.predict_from_frame(frame, models), holidays, bounds).checkpoint(eager=True)
     upsert_predictions(spark, preds, predictions_path)
     typed_tables.write_models(spark, model_table_rows(frame, models), models_path)
     return preds
