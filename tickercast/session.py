@@ -86,15 +86,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     the loss of an executor.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="tickercast-")
     sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    return (sc.getCheckpointDir() or root).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
