@@ -139,6 +139,9 @@ def start_daily_sentiment_stream(spark: SparkSession, news_source_path: str, sto
     the days it touches are recomputed from the store (dedup, then means) and
     their partitions of the result are replaced. There is no watermark: a
     late article, however old, updates its day instead of being dropped.
+    Both writes are rebalanced on the day, so each day folder gets a few
+    files sized by adaptive execution rather than one file per task, and a
+    day with a burst of news is split across tasks.
     """
     prepare(spark)
     stream = _source(spark, "parquet", news_source_path, CLEAN_NEWS_SCHEMA, max_files_per_trigger)
@@ -146,14 +149,22 @@ def start_daily_sentiment_stream(spark: SparkSession, news_source_path: str, sto
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         rows = batch.withColumn("day", utc_date(F.col("pub_date")))
-        (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        (rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "day").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(store_path))
-        touched = rows.select("day").distinct()
-        store = session.read.parquet(store_path)
-        affected = store.join(touched, store["day"].eqNullSafe(touched["day"]), "left_semi")
+        # The distinct UTC days of one batch are bounded by the calendar, not by
+        # the news volume, so they are fetched and used as a static partition
+        # filter: only the touched day folders of the store are ever listed or read.
+        days = [r["day"] for r in rows.select("day").distinct().collect()]
+        if not days:
+            return
+        dated = [d for d in days if d is not None]
+        wanted = F.col("day").isin(dated) if dated else F.lit(False)
+        if len(dated) < len(days):
+            wanted = wanted | F.col("day").isNull()
+        affected = session.read.parquet(store_path).where(wanted)
         means = panel.daily_sentiment(affected.drop("day", "batch_id")).withColumn("day", F.col("pub_date"))
         staged = means.checkpoint(eager=True)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (staged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(result_path))
 
     return _start(stream, handle, checkpoint_path, processing_time)
