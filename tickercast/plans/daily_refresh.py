@@ -5,7 +5,16 @@ score pending news, load new price bars, fill settled actuals, rebuild the
 daily panel, then train and forecast. Tables that change in place (ledger,
 predictions) are written as new snapshots for the run date; the caller points
 the next run at them. Each step reads what the previous one wrote, so a
-failed run is resumed by rerunning it: every step skips what it already did.
+failed run is resumed by rerunning the same day: landing appends only ids it
+has not stored, bars are added only for (symbol, date) keys the clean table
+lacks, the run-date snapshots are replaced, and forecasts and models replace
+their run's rows. The one exception is cleaning, whose append may repeat
+articles of a run that failed after it; such repeats are exact copies, which
+the news dedup in front of the panel removes.
+
+Work per run grows with that run's landing, not with the history: bars come
+from the price payloads just landed, and a session missed earlier is added
+as soon as any later payload lists it.
 """
 
 from __future__ import annotations
@@ -49,6 +58,9 @@ def daily_refresh(spark: SparkSession, warehouse: Warehouse, news_landing: str,
     """Run one day and return ``step, rows`` for each step."""
     prepare(spark)
     as_of = to_date(as_of)
+    for name, previous in (("ledger", previous_ledger), ("predictions_settled", previous_predictions)):
+        if previous.rstrip("/") == warehouse.snapshot(name, as_of):
+            raise ValueError(f"the previous {name} must not be this run's own snapshot: {previous}")
     report: list[tuple[str, int]] = []
 
     accepted_news, _ = ingest_jobs.ingest_news_files(spark, news_landing, warehouse.path("raw_news"),
@@ -70,9 +82,8 @@ def daily_refresh(spark: SparkSession, warehouse: Warehouse, news_landing: str,
                                    warehouse.snapshot("ledger", as_of))
     report.append(("clean news", _count(cleaned)))
 
-    raw_stocks = spark.read.parquet(warehouse.path("raw_stocks")).select("stock_symbol", "raw_data", "fetch_date")
-    loaded = ingest_jobs.stock_incremental_load(spark, raw_stocks, warehouse.path("price_bars"),
-                                                warehouse.path("rejected_bars"))
+    loaded = ingest_jobs.load_missing_bars(spark, accepted_prices, warehouse.path("price_bars"),
+                                           warehouse.snapshot("rejected_bars", as_of))
     report.append(("load bars", _count(loaded)))
 
     bars = spark.read.parquet(warehouse.path("price_bars"))

@@ -13,7 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickercast.schemas import FEATURES, LANDED_NEWS_SCHEMA, RAW_NEWS_SCHEMA, RAW_STOCKS_SCHEMA
+from tickercast.operators import dedup
+from tickercast.schemas import FEATURES, LANDED_NEWS_SCHEMA, PRICE_BAR_SCHEMA, RAW_NEWS_SCHEMA, RAW_STOCKS_SCHEMA
 from tickercast.session import fresh_dir, prepare
 from tickercast.sources import ledger, news_feed, price_feed, typed_tables
 from tickercast.sources.tables import (
@@ -241,6 +242,27 @@ def stock_incremental_load(spark: SparkSession, raw: DataFrame, clean_table_path
     return staged
 
 
+def load_missing_bars(spark: SparkSession, payloads: DataFrame, clean_table_path: str,
+                      rejected_path: str) -> DataFrame:
+    """Append every valid bar of ``payloads`` whose (symbol, date) the clean table lacks.
+
+    Meant for the payloads of one landing: the work grows with that landing,
+    not with the history of raw responses. Running it again over the same
+    payloads appends nothing, and a session an earlier run missed is
+    recovered from any later payload that lists it. Rejected bars of the
+    landing replace what an earlier run of it set aside at ``rejected_path``.
+    """
+    good, bad = price_feed.explode_history(payloads)
+    fresh = dedup.dedup_stocks(good)
+    existing = typed_tables.read_if_exists(spark, clean_table_path)
+    if existing is not None:
+        fresh = fresh.join(existing.select("stock_symbol", "date"), ["stock_symbol", "date"], "left_anti")
+    staged = fresh.select(*[f.name for f in PRICE_BAR_SCHEMA.fields]).checkpoint(eager=True)
+    bad.write.mode("overwrite").parquet(rejected_path)
+    staged.write.mode("append").parquet(clean_table_path)
+    return staged
+
+
 def stock_incremental_load_job(spark: SparkSession, tables_dir: str, clean_table_path: str | None = None,
                                rejected_path: str | None = None) -> DataFrame:
     raw = _read(spark, tables_dir, RAW_STOCKS)

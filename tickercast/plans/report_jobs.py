@@ -46,13 +46,14 @@ def write_filled_snapshot(spark: SparkSession, forecasts: DataFrame, bars: DataF
                           out_path: str) -> tuple[DataFrame, int]:
     """Write the predictions with actuals filled in as a new snapshot at ``out_path``.
 
-    The table being read is never overwritten. Returns the snapshot and the
-    number of values filled, counted while the snapshot is written.
+    ``out_path`` must not be where ``forecasts`` is read from. Writing the same
+    snapshot again replaces it, so a rerun gives the same table. Returns the
+    snapshot and the number of values filled, counted while it is written.
     """
     filled = evaluation.fill_true_values(forecasts, bars)
     counter = Observation("filled_true_values")
     (filled.observe(counter, F.sum(F.col("filled").cast("long")).alias("n_filled"))
-     .drop("filled").write.parquet(out_path))
+     .drop("filled").write.mode("overwrite").parquet(out_path))
     n_filled = counter.get.get("n_filled") or 0
     return spark.read.parquet(out_path), int(n_filled)
 
