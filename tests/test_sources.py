@@ -167,3 +167,34 @@ def test_search_whole_word_case_insensitive(spark):
                                 "company string, from_date date, to_date date, language string")
     rows = search.news_search(req, arts, "2024-01-10").collect()
     assert [(r.url, r.hits, r.rank, r.language) for r in rows] == [("u1", 2, 1, "en")]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_model_catalog_matches_sql(spark, request, tables):
+    d = request.getfixturevalue(tables)
+    assert_same_rows(spark_rows(ingest_jobs.model_catalog_job(spark, d)),
+                     duck_rows(duck(d), ingest_jobs.MODEL_CATALOG_SQL))
+
+
+def test_model_catalog_kinds_and_newest(spark):
+    from tickercast.schemas import FEATURES, PROTOTYPE_FEATURES
+    from tickercast.sources import typed_tables
+
+    row = "company string, date date, model_name string, features array<string>, means array<double>, " \
+          "scales array<double>, coefficients array<double>, intercept double, n_train bigint"
+    full, proto = list(FEATURES), list(PROTOTYPE_FEATURES)
+    models = spark.createDataFrame([
+        ("AAA", dt.date(2025, 1, 2), "x", full, [0.0] * 8, [1.0] * 8, [0.0] * 8, 1.0, 5),
+        ("AAA", dt.date(2025, 1, 2), "x", full, [0.0] * 8, [1.0] * 8, [0.0] * 8, 1.0, 5),   # a stored copy
+        ("AAA", dt.date(2025, 1, 1), "y", full, [0.0] * 8, [1.0] * 8, [0.0] * 8, 1.0, 4),
+        ("AAA", dt.date(2024, 12, 1), "z", proto, [0.0] * 4, [1.0] * 4, [0.0] * 4, 0.0, 3),
+        ("BBB", dt.date(2025, 1, 1), "w", ["open"], [0.0], [1.0], [0.0], 0.0, 2),
+    ], row)
+    got = sorted((r["company"], str(r["date"]), r["model_name"], r["kind"], r["n_features"], r["is_newest"])
+                 for r in typed_tables.list_models(models, full, proto).collect())
+    assert got == [
+        ("AAA", "2024-12-01", "AAA_model_2024-12-01", "prototype", 4, True),
+        ("AAA", "2025-01-01", "AAA_model_2025-01-01", "full", 8, False),
+        ("AAA", "2025-01-02", "AAA_model_2025-01-02", "full", 8, True),
+        ("BBB", "2025-01-01", "BBB_model_2025-01-01", "other", 1, True),
+    ]

@@ -81,3 +81,35 @@ def test_backtest_midway_equals_training_on_slice(spark, sf001):
 def test_incremental_fit_matches_sql(spark, sf001):
     got = training_jobs.incremental_fit_job(spark, sf001)
     assert_same_rows(spark_rows(got), duck_rows(duck(sf001), prototype.INCREMENTAL_FIT_SQL), rel=1e-9, abs_=1e-9)
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_prototype_mae_matches_sql(spark, request, tables):
+    d = request.getfixturevalue(tables)
+    got = training_jobs.prototype_mae_job(spark, d)
+    assert_same_rows(spark_rows(got), duck_rows(duck(d), prototype.PROTOTYPE_MAE_SQL), rel=1e-9, abs_=1e-9)
+
+
+def test_prototype_mae_by_hand(spark):
+    models = spark.createDataFrame(
+        [("AAA", dt.date(2025, 1, 1), "AAA_model_2025-01-01", ["open", "high", "low", "volume"],
+          [0.0, 0.0, 0.0, 0.0], [1.0, 1.0, 0.0, 1.0], [1.0, 0.0, 0.0, 0.0], 0.0, 10),
+         ("BBB", dt.date(2025, 1, 1), "BBB_model_2025-01-01", ["open", "high", "low", "volume"],
+          [0.0, 0.0, 0.0, 0.0], [1.0, 1.0, 1.0, 1.0], [0.0, 0.0, 0.0, 0.0], 0.0, 10)],
+        "company string, date date, model_name string, features array<string>, means array<double>, "
+        "scales array<double>, coefficients array<double>, intercept double, n_train bigint")
+    bars = spark.createDataFrame(
+        [("AAA", dt.date(2025, 1, 2), 2.0, 0.0, 0.0, 1.0, 0),
+         ("AAA", dt.date(2025, 1, 2), 2.0, 0.0, 0.0, 1.0, 0),    # loaded twice
+         ("AAA", dt.date(2025, 1, 3), 4.0, 0.0, 0.0, 1.0, 0),
+         ("AAA", dt.date(2024, 12, 31), 9.0, 0.0, 0.0, 0.0, 0),  # before the model: not in the batch
+         ("AAA", dt.date(2025, 1, 6), 5.0, 0.0, 0.0, 1.0, None)],  # missing volume: not in the batch
+        "stock_symbol string, date date, open double, high double, low double, close double, volume bigint")
+    got = {r["company"]: r for r in prototype.prototype_mae(models, bars, eta=0.5).collect()}
+    # AAA: x_open = open (the zero scale of low counts as 1); residuals r = open - close = 1 and 3.
+    # Step: intercept 0 - 0.5 * mean(r) = -1; open weight 1 - 0.5 * mean(r * open) = 1 - 0.5 * 7 = -2.5.
+    # New fits: -1 - 2.5 * 2 = -6 and -1 - 2.5 * 4 = -11, so errors 7 and 12 against close 1.
+    assert got["AAA"]["n_batch"] == 2
+    assert got["AAA"]["mae"] == pytest.approx(9.5)
+    assert got["BBB"]["n_batch"] == 0
+    assert got["BBB"]["mae"] is None

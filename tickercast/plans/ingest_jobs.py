@@ -303,6 +303,13 @@ def model_store_lookup_job(spark: SparkSession, tables_dir: str, as_of=None) ->
     return typed_tables.lookup_models(_read(spark, tables_dir, MODEL_STORE), companies, as_of, FEATURES)
 
 
+def model_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the stored models: name, company, date, kind, feature count, rows trained on, newest or not."""
+    from tickercast.schemas import PROTOTYPE_FEATURES
+
+    return typed_tables.list_models(_read(spark, tables_dir, MODEL_STORE), FEATURES, PROTOTYPE_FEATURES)
+
+
 def ingest_report(tickers: DataFrame, raw_news: DataFrame, raw_stocks: DataFrame) -> DataFrame:
     """One row per ticker and feed: responses, accepted, rejected, claimed and received counts."""
     from tickercast.functions import payloads as P
@@ -407,6 +414,20 @@ SELECT c.company, m.model_name IS NOT NULL AS found, m.model_name, m.date,
 FROM c LEFT JOIN m ON m.company = c.company
 """
 
+MODEL_CATALOG_SQL = """
+WITH m AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY company, date ORDER BY intercept, n_train) AS rn
+                 FROM model_store) WHERE rn = 1),
+k AS (
+  SELECT company || '_model_' || strftime(date, '%Y-%m-%d') AS model_name, company, date,
+    CASE WHEN features = ['avg_score_description', 'avg_score_title', 'open', 'high', 'low', 'close', 'volume',
+                          'rolling_avg_close'] THEN 'full'
+         WHEN features = ['open', 'high', 'low', 'volume'] THEN 'prototype' ELSE 'other' END AS kind,
+    len(features) AS n_features, n_train
+  FROM m)
+SELECT *, date = max(date) OVER (PARTITION BY company, kind) AS is_newest FROM k
+"""
+
 INGEST_REPORT_SQL = f"""
 WITH t AS (SELECT DISTINCT company FROM search_requests),
 nv AS (SELECT r.company, v.accepted, r.data FROM raw_news r JOIN ({news_feed.NEWS_VALIDATE_SQL}) v USING (unique_id)),

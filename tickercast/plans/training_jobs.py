@@ -141,6 +141,11 @@ def incremental_fit_job(spark: SparkSession, tables_dir: str, eta: float = proto
     return prototype.incremental_fit(_read(spark, tables_dir, MODEL_STORE), _read(spark, tables_dir, PRICE_BARS), eta)
 
 
+def prototype_mae_job(spark: SparkSession, tables_dir: str, eta: float = prototype.DEFAULT_ETA) -> DataFrame:
+    """In-sample error of each company's prototype after its gradient step on the later bars."""
+    return prototype.prototype_mae(_read(spark, tables_dir, MODEL_STORE), _read(spark, tables_dir, PRICE_BARS), eta)
+
+
 
 
 # Sessions seven days either side of the replayed run date (the day after the newest bar).

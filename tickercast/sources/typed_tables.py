@@ -121,6 +121,23 @@ def read_models(spark: SparkSession, table_path: str) -> DataFrame:
     return stored.select(*[F.col(f.name).cast(f.dataType) for f in MODEL_SCHEMA.fields])
 
 
+def list_models(models: DataFrame, full_features: list[str], prototype_features: list[str]) -> DataFrame:
+    """Every stored model, one per (company, date), with its kind and whether it is the newest.
+
+    ``kind`` is ``full`` for the training features, ``prototype`` for the
+    prototype's inputs and ``other`` for anything else; ``is_newest`` marks the
+    company's newest model of that kind, the one a lookup loads today.
+    """
+    rows = model_rows(models)
+    kind = (F.when(F.col("features") == F.array(*[F.lit(f) for f in full_features]), F.lit("full"))
+            .when(F.col("features") == F.array(*[F.lit(f) for f in prototype_features]), F.lit("prototype"))
+            .otherwise(F.lit("other")))
+    listed = rows.select("model_name", "company", "date", kind.alias("kind"),
+                         F.size("features").alias("n_features"), "n_train")
+    newest = F.max("date").over(Window.partitionBy("company", "kind"))
+    return listed.withColumn("is_newest", F.col("date") == newest)
+
+
 def lookup_models(models: DataFrame, companies: DataFrame, as_of, fresh_features: list[str]) -> DataFrame:
     """Each company's newest model dated on or before ``as_of``, or a fresh all-zero one."""
     as_of_col = F.lit(str(as_of)).cast("date")
