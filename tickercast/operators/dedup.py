@@ -38,14 +38,17 @@ def dedup_news(news: DataFrame) -> DataFrame:
 
 
 def dedup_news_by_day(news: DataFrame) -> DataFrame:
-    """``dedup_news`` plus a ``day`` column, laid out by (company, day).
-
-    The UTC day is a function of ``pub_date``, so adding it to the key changes
-    nothing; hashing on (company, day) then serves the dedup, the daily
-    aggregate and the join to price bars with a single shuffle of the news.
-    A hot ticker is spread over its days rather than landing in one task.
+    """``dedup_news`` plus a ``day`` column (the UTC day of ``pub_date``).
+
+    The day is a function of ``pub_date``, so adding it to the key changes
+    nothing. The shuffle hashes on the whole article key, never on a coarser
+    (company, day): a news storm about one ticker on one day spreads over its
+    distinct articles, and a partial group limit before the shuffle collapses
+    repeated copies map-side, so no task receives a hot group whole. Callers
+    aggregate per (company, day) afterwards, from narrow columns, with a
+    map-side partial aggregate.
     """
-    with_day = news.withColumn("day", utc_date(F.col("pub_date"))).repartition("company", "day")
+    with_day = news.withColumn("day", utc_date(F.col("pub_date")))
     return first_per_key(with_day, NEWS_KEY + ["day"], NEWS_TIEBREAK)
 
 
