@@ -11,12 +11,11 @@ every whole-word occurrence begins with its first word, so no match is lost.
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickercast.functions.time import as_date, utc_date
+from tickercast.operators.ranking import row_numbers
 
 # Letters and digits; anything else separates words.
 WORD_CHAR = r"[\p{L}\p{N}]"
@@ -64,8 +63,9 @@ def news_search(requests: DataFrame, articles: DataFrame, as_of) -> DataFrame:
     key = ["company", "from_date", "to_date", "language"]
     matched = joined.select(*key, "url", hits.cast("bigint").alias("hits")).where(F.col("hits") > 0)
     per_url = matched.groupBy(*key, "url").agg(F.max("hits").alias("hits"))
-    w = Window.partitionBy(*key).orderBy(F.col("hits").desc(), F.col("url").asc_nulls_last())
-    return per_url.select(*key, "url", "hits", F.row_number().over(w).cast("int").alias("rank"))
+    # A request for a heavily covered ticker over a long range can match a large share of all
+    # articles, so its ranking is spread over several tasks rather than sorted in one.
+    return row_numbers(per_url, key, [F.col("hits").desc(), F.col("url").asc_nulls_last()], "rank")
 
 
 
