@@ -198,3 +198,19 @@ def test_model_catalog_kinds_and_newest(spark):
         ("AAA", "2025-01-02", "AAA_model_2025-01-02", "full", 8, True),
         ("BBB", "2025-01-01", "BBB_model_2025-01-01", "other", 1, True),
     ]
+
+
+def test_pending_reads_from_the_earliest_open_landing(spark):
+    t = dt.datetime
+    raw = spark.createDataFrame([("a", t(2025, 1, 1), "{}"), ("b", t(2025, 1, 5), "{}"),
+                                 ("c", t(2025, 1, 9), "{}"), ("d", t(2025, 1, 3), "{}")],
+                                "unique_id string, fetch_date timestamp, data string")
+    led = spark.createDataFrame([("a", True), ("b", False), ("c", False), ("d", True)],
+                                "unique_id string, is_processed boolean")
+    got = ledger.pending(raw, led)
+    assert sorted(r.unique_id for r in got.collect()) == ["b", "c"]
+    assert "2025-01-05" in got._jdf.queryExecution().optimizedPlan().toString()
+    # An open payload without a landing time: nothing may be skipped.
+    odd = raw.unionByName(spark.createDataFrame([("e", None, "{}")], raw.schema))
+    led_odd = led.unionByName(spark.createDataFrame([("e", False)], led.schema))
+    assert sorted(r.unique_id for r in ledger.pending(odd, led_odd).collect()) == ["b", "c", "e"]

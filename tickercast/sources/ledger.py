@@ -23,8 +23,22 @@ def unregistered_ids(raw: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def pending(raw: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Raw rows with at least one unprocessed ledger row; a semi join never repeats a raw row."""
+    """Raw rows with at least one unprocessed ledger row; a semi join never repeats a raw row.
+
+    Payloads are large and open ids are usually the newest landings, so the
+    earliest landing time among the open ids is found first from the narrow
+    id and time columns. Filtering the payload scan on it is pushed into the
+    Parquet reader, whose file and row-group statistics then skip the older
+    landings of an append-only raw table. Without a ``fetch_date`` column, or
+    when an open id has no landing time, the whole table is read.
+    """
     open_ids = ledger.where(F.col("is_processed").eqNullSafe(False)).select("unique_id")
+    if "fetch_date" in raw.columns:
+        stamps = raw.select("unique_id", "fetch_date").join(open_ids, "unique_id", "left_semi")
+        row = stamps.agg(F.min("fetch_date").alias("lo"),
+                         F.count_if(F.col("fetch_date").isNull()).alias("nulls")).first()
+        if row["lo"] is not None and row["nulls"] == 0:
+            raw = raw.where(F.col("fetch_date") >= F.lit(row["lo"]))
     return raw.join(open_ids, "unique_id", "left_semi")
 
 
