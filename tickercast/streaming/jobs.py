@@ -111,7 +111,7 @@ def start_stock_bars_stream(spark: SparkSession, raw_source_path: str, existing_
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         good, bad = price_feed.explode_history(batch)
-        bad.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(rejected_path)
+        _write_batch_partition(bad, rejected_path, batch_id)
         fresh = dedup.dedup_stocks(good).join(known, ["stock_symbol", "date"], "left_anti")
         added = typed_tables.read_if_exists(session, added_path)
         if added is not None:
