@@ -146,8 +146,6 @@ def prototype_mae_job(spark: SparkSession, tables_dir: str, eta: float = prototy
     return prototype.prototype_mae(_read(spark, tables_dir, MODEL_STORE), _read(spark, tables_dir, PRICE_BARS), eta)
 
 
-
-
 # Sessions seven days either side of the replayed run date (the day after the newest bar).
 TRADING_CALENDAR_REPLAY_SQL = """
 WITH run AS (SELECT CAST(max(date) + INTERVAL 1 DAY AS DATE) AS as_of FROM price_bars)
