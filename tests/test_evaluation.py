@@ -17,6 +17,8 @@ CASES = [
     (report_jobs.fill_true_values_job, evaluation.FILL_TRUE_VALUES_SQL_TEMPLATE.format(stocks=dedup.DEDUP_STOCKS_SQL)),
     (report_jobs.prediction_report_job, REPORT_SQL),
     (report_jobs.direction_verdict_job, evaluation.DIRECTION_VERDICT_SQL_TEMPLATE.format(report=REPORT_SQL)),
+    (report_jobs.direction_accuracy_job, evaluation.DIRECTION_ACCURACY_SQL_TEMPLATE.format(
+        verdict=evaluation.DIRECTION_VERDICT_SQL_TEMPLATE.format(report=REPORT_SQL))),
     (report_jobs.sentiment_extent_job, evaluation.SENTIMENT_EXTENT_SQL_TEMPLATE.format(report=REPORT_SQL)),
     (report_jobs.company_history_job, report_jobs.COMPANY_HISTORY_SQL_TEMPLATE.format(report=REPORT_SQL)),
     (report_jobs.latest_summary_job, evaluation.LATEST_SUMMARY_SQL_TEMPLATE.format(
@@ -52,6 +54,19 @@ def test_direction_verdict_examples(spark):
     assert got == [("Correct", "up"), ("Correct", "down"), ("Incorrect", "up"), ("Incorrect", "flat")]
 
 
+def test_direction_accuracy_counts_only_judgeable_forecasts(spark):
+    rows = [("C", 101.0, 105.0, 100.0), ("C", 99.0, 98.0, 100.0), ("C", 101.0, 99.0, 100.0),
+            ("C", 100.0, 101.0, 100.0),                 # a tie with the prior close: judged, not correct
+            ("C", 101.0, 105.0, None),                  # no prior close: not judged
+            ("D", 50.0, 51.0, None)]                    # nothing judgeable at all
+    report = spark.createDataFrame(
+        [(c, f"m{i}", dt.datetime(2024, 1, 2 + i), p, t, close) for i, (c, p, t, close) in enumerate(rows)],
+        "company string, model_name string, date timestamp, predicted_value double, true_value double, close double")
+    got = {r.company: (r.n_forecasts, r.n_called, r.n_correct, r.hit_rate)
+           for r in evaluation.direction_accuracy(report).collect()}
+    assert got == {"C": (5, 4, 2, 0.5), "D": (1, 0, 0, None)}
+
+
 def test_fill_true_values_only_fills_nulls(spark):
     forecasts = spark.createDataFrame(
         [("a", "C", dt.datetime(2024, 1, 2), 1.0, None),

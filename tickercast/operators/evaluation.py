@@ -143,6 +143,21 @@ def direction_verdict(report: DataFrame) -> DataFrame:
     return report.select("company", "model_name", "date", verdict.alias("verdict"), direction.alias("direction"))
 
 
+def direction_accuracy(report: DataFrame) -> DataFrame:
+    """Per company, how often its reported forecasts called the move from the prior close.
+
+    ``n_called`` counts forecasts with a prior close, the ones a direction can
+    be judged for; ``hit_rate`` is the share of those that were correct, null
+    when there is none. One grouped aggregate with map-side partial counts.
+    """
+    v = direction_verdict(report)
+    called = F.count("direction")
+    correct = F.count_if(F.col("verdict") == "Correct")
+    return v.groupBy("company").agg(
+        F.count(F.lit(1)).alias("n_forecasts"), called.alias("n_called"), correct.alias("n_correct"),
+        F.try_divide(correct.cast("double"), called.cast("double")).alias("hit_rate"))
+
+
 def sentiment_extent(report: DataFrame) -> DataFrame:
     """Symmetric display range around zero of each company's title scores."""
     agg = report.groupBy("company").agg(F.min("avg_score_title").alias("lo"), F.max("avg_score_title").alias("hi"))
@@ -253,6 +268,15 @@ SELECT company, model_name, date,
 FROM r
 """
 
+DIRECTION_ACCURACY_SQL_TEMPLATE = """
+WITH v AS ({verdict})
+SELECT company, count(*) AS n_forecasts, count(direction) AS n_called,
+  count(*) FILTER (WHERE verdict = 'Correct') AS n_correct,
+  CASE WHEN count(direction) > 0
+       THEN CAST(count(*) FILTER (WHERE verdict = 'Correct') AS DOUBLE) / count(direction) END AS hit_rate
+FROM v GROUP BY company
+"""
+
 SENTIMENT_EXTENT_SQL_TEMPLATE = """
 SELECT company, greatest(abs(min(avg_score_title)), abs(max(avg_score_title))) AS m,
        -greatest(abs(min(avg_score_title)), abs(max(avg_score_title))) - 0.1 AS lower,

@@ -79,6 +79,10 @@ def direction_verdict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.direction_verdict(build_report(spark, tables_dir))
 
 
+def direction_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.direction_accuracy(build_report(spark, tables_dir))
+
+
 def sentiment_extent_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.sentiment_extent(build_report(spark, tables_dir))
 
