@@ -35,10 +35,12 @@ def pending(raw: DataFrame, ledger: DataFrame) -> DataFrame:
     open_ids = ledger.where(F.col("is_processed").eqNullSafe(False)).select("unique_id")
     if "fetch_date" in raw.columns:
         stamps = raw.select("unique_id", "fetch_date").join(open_ids, "unique_id", "left_semi")
-        row = stamps.agg(F.min("fetch_date").alias("lo"),
+        # The bound travels as epoch microseconds: a Python datetime would pass
+        # through the driver's local time zone and can shift by an hour at DST.
+        row = stamps.agg(F.min(F.unix_micros("fetch_date")).alias("lo"),
                          F.count_if(F.col("fetch_date").isNull()).alias("nulls")).first()
         if row["lo"] is not None and row["nulls"] == 0:
-            raw = raw.where(F.col("fetch_date") >= F.lit(row["lo"]))
+            raw = raw.where(F.col("fetch_date") >= F.timestamp_micros(F.lit(row["lo"])))
     return raw.join(open_ids, "unique_id", "left_semi")
 
 
