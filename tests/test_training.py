@@ -113,3 +113,38 @@ def test_prototype_mae_by_hand(spark):
     assert got["AAA"]["mae"] == pytest.approx(9.5)
     assert got["BBB"]["n_batch"] == 0
     assert got["BBB"]["mae"] is None
+
+
+def test_backtest_equals_training_on_each_slice(spark, odd):
+    from tickercast.operators import dedup
+
+    holidays = {r.date for r in spark.read.parquet(f"{odd}/holidays.parquet").collect()}
+
+    def next_session(d):
+        d += dt.timedelta(days=1)
+        while d.weekday() >= 5 or d in holidays:
+            d += dt.timedelta(days=1)
+        return d
+
+    closes = {(s, d): c for s, d, c in duck(odd).execute(
+        f"SELECT stock_symbol, date, close FROM ({dedup.DEDUP_STOCKS_SQL})").fetchall()}
+    days = [dt.date(2024, 9, 3), dt.date(2024, 12, 24), dt.date(2025, 3, 14), dt.date(2025, 5, 30)]
+    from pyspark.sql import functions as F
+    bt = training_jobs.walk_forward_backtest_job(spark, odd, start=days[0], end=days[-1]).select(
+        "company", "run_date", F.date_format("date", "yyyy-MM-dd HH:mm:ss").alias("date"),
+        "predicted_value", "true_value")
+    got = {(r.company, r.run_date): (r.date, r.predicted_value, r.true_value)
+           for r in bt.collect() if r.run_date in days}
+    want = {}
+    for day in days:
+        panel = panel_jobs.build_panel(spark, odd).where(F.col("pub_date") <= day)
+        for r in regression.predict_next_close(panel, TRAINING_START).collect():
+            session = next_session(r.pub_date)
+            want[(r.company, day)] = (f"{session.isoformat()} 00:00:00", r.predicted_value,
+                                      closes.get((r.company, session)))
+    assert got.keys() == want.keys() and want
+    for k, (date, pred, actual) in want.items():
+        g_date, g_pred, g_actual = got[k]
+        assert g_date == date, k
+        assert g_pred == pytest.approx(pred, rel=1e-6, abs=1e-6), k
+        assert g_actual == actual, k
