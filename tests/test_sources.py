@@ -201,7 +201,9 @@ def test_model_catalog_kinds_and_newest(spark):
 
 
 def test_pending_reads_from_the_earliest_open_landing(spark):
-    t = dt.datetime
+    def t(y, m, d):
+        return dt.datetime(y, m, d, 12, tzinfo=dt.timezone.utc)
+
     raw = spark.createDataFrame([("a", t(2025, 1, 1), "{}"), ("b", t(2025, 1, 5), "{}"),
                                  ("c", t(2025, 1, 9), "{}"), ("d", t(2025, 1, 3), "{}")],
                                 "unique_id string, fetch_date timestamp, data string")
