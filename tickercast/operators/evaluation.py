@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickercast.functions.rounding import round_half_away, round_half_even
 from tickercast.functions.time import utc_date
@@ -68,6 +69,42 @@ def latest_per_model(forecasts: DataFrame) -> DataFrame:
     return first_by(settled_predictions(forecasts), ["model_name"], order).select(*PREDICTION_COLUMNS)
 
 
+_PRIOR_TYPE = "struct<pub_date:date,close:double,avg_score_title:double>"
+
+
+def _as_of_stack(key_rows: DataFrame, daily_panel: DataFrame, carried: T.DataType | None) -> DataFrame:
+    """Key rows (kind 0) and panel rows (kind 1) per company, each key row with the newest earlier panel row.
+
+    Panel rows sort after key rows of the same day, so the same day never
+    matches, and the panel's pub_date, close and title score travel as one
+    struct so a null score is never filled from an older row.
+    """
+    extra = [F.lit(None).cast(carried).alias("_row")] if carried is not None else []
+    panel_rows = daily_panel.where(F.col("pub_date").isNotNull()).select(
+        "company", F.col("pub_date").alias("day"), F.lit(1).alias("kind"),
+        F.struct("pub_date", "close", "avg_score_title").alias("prior"), *extra)
+    w = (Window.partitionBy("company").orderBy("day", "kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    stacked = key_rows.unionByName(panel_rows)
+    return stacked.withColumn("prior", F.last("prior", ignorenulls=True).over(w)).where(F.col("kind") == 0)
+
+
+def with_prior_panel_row(rows: DataFrame, daily_panel: DataFrame) -> DataFrame:
+    """``rows`` (at most one per company and ``day``) with the newest panel row strictly before ``day``.
+
+    The rows ride through the as-of window as one struct, so they need no
+    join back: one shuffle by company serves both sides.
+    """
+    carried_cols = [c for c in rows.columns if c not in ("company", "day")]
+    carried = rows.select(F.struct(*carried_cols).alias("_row")).schema["_row"].dataType
+    key_rows = rows.select("company", "day", F.lit(0).alias("kind"), F.lit(None).cast(_PRIOR_TYPE).alias("prior"),
+                           F.struct(*carried_cols).alias("_row"))
+    matched = _as_of_stack(key_rows, daily_panel, carried)
+    return matched.select("company", "day", *[F.col(f"_row.{c}").alias(c) for c in carried_cols],
+                          F.col("prior.pub_date").alias("pub_date"), F.col("prior.close").alias("close"),
+                          F.col("prior.avg_score_title").alias("avg_score_title"))
+
+
 def prior_panel_row(keys: DataFrame, daily_panel: DataFrame) -> DataFrame:
     """For each distinct (company, day), the newest panel row strictly before ``day``.
 
@@ -77,16 +114,8 @@ def prior_panel_row(keys: DataFrame, daily_panel: DataFrame) -> DataFrame:
     null score is never filled from an older row. Both sides hold at most one
     row per company and day, so no partition grows with repeated forecasts.
     """
-    key_rows = keys.select("company", "day", F.lit(0).alias("kind"),
-                           F.lit(None).cast("struct<pub_date:date,close:double,avg_score_title:double>")
-                           .alias("prior"))
-    panel_rows = daily_panel.where(F.col("pub_date").isNotNull()).select(
-        "company", F.col("pub_date").alias("day"), F.lit(1).alias("kind"),
-        F.struct("pub_date", "close", "avg_score_title").alias("prior"))
-    w = (Window.partitionBy("company").orderBy("day", "kind")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    stacked = key_rows.unionByName(panel_rows)
-    matched = stacked.withColumn("prior", F.last("prior", ignorenulls=True).over(w)).where(F.col("kind") == 0)
+    key_rows = keys.select("company", "day", F.lit(0).alias("kind"), F.lit(None).cast(_PRIOR_TYPE).alias("prior"))
+    matched = _as_of_stack(key_rows, daily_panel, None)
     return matched.select("company", "day", F.col("prior.pub_date").alias("pub_date"),
                           F.col("prior.close").alias("close"),
                           F.col("prior.avg_score_title").alias("avg_score_title"))
@@ -122,9 +151,8 @@ def prediction_report(forecasts: DataFrame, daily_panel: DataFrame) -> DataFrame
     """Settled forecasts, one per company and UTC day, with errors and prior-day context."""
     latest = latest_per_model(forecasts).withColumn("day", utc_date(F.col("date")))
     per_day = first_by(latest, ["company", "day"], [F.col("model_name").asc_nulls_last()])
-    context = prior_panel_row(per_day.select("company", "day"), daily_panel)
     t, p = F.col("true_value"), F.col("predicted_value")
-    return per_day.join(context, ["company", "day"], "left").select(
+    return with_prior_panel_row(per_day, daily_panel).select(
         "avg_score_title", "company", "model_name", "true_value", "predicted_value", "date",
         round_half_away(absolute_percentage_error(t, p)).alias("mape"),
         round_half_away(absolute_error(t, p)).alias("mae"),
