@@ -85,14 +85,17 @@ def step_mae(priors: DataFrame, bars: DataFrame, eta: float = DEFAULT_ETA) -> Da
     batch is read twice: once for the step's averages, once for the errors.
     ``mae`` is null for an empty batch.
     """
-    step = gradient_step(priors, bars, eta)
-    new = step.select("company", F.col("model_date").alias("date"), F.col("coefficients").alias("new_c"),
-                      F.col("intercept").alias("new_b"))
+    new = gradient_step(priors, bars, eta).select(
+        "company", F.col("model_date").alias("date"), F.col("coefficients").alias("new_c"),
+        F.col("intercept").alias("new_b"))
     batch = standardised_batch(priors, bars).where(F.col("bar_date").isNotNull()).drop("coefficients", "intercept")
     errors = batch.join(new, ["company", "date"]).groupBy("company", "date").agg(
-        F.avg(F.abs(linear_fit("new_c", "new_b") - F.col("close"))).alias("mae"))
-    return (step.join(errors.withColumnRenamed("date", "model_date"), ["company", "model_date"], "left")
-            .select("company", "model_date", "mae", "n_batch"))
+        F.avg(F.abs(linear_fit("new_c", "new_b") - F.col("close"))).alias("mae"),
+        F.count(F.lit(1)).alias("n_batch"))
+    # Every prior gets a row; one without later bars has no errors to average.
+    return (priors.select("company", "date").join(errors, ["company", "date"], "left")
+            .select("company", F.col("date").alias("model_date"), "mae",
+                    F.coalesce("n_batch", F.lit(0)).cast("bigint").alias("n_batch")))
 
 
 def prototype_mae(models: DataFrame, bars: DataFrame, eta: float = DEFAULT_ETA) -> DataFrame:

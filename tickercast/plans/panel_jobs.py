@@ -27,6 +27,18 @@ def build_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panel.panel_keep_prices(news, bars)
 
 
+def stored_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily panel computed once and kept in the shared checkpoint folder.
+
+    For jobs that read the panel twice (a fit and the rows it scores, or
+    forecasts and the closes they are checked against): without it, the news
+    dedup and daily means behind the panel would run once per use. The panel
+    has one row per company and session, far smaller than the news it
+    summarises.
+    """
+    return build_panel(spark, tables_dir).checkpoint(eager=True)
+
+
 def dedup_news_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     news, _ = _inputs(spark, tables_dir)
     return dedup.dedup_news(news)
@@ -135,11 +147,11 @@ def fit_per_company_job(spark: SparkSession, tables_dir: str, from_date=TRAINING
 
 
 def predict_next_close_job(spark: SparkSession, tables_dir: str, from_date=TRAINING_START) -> DataFrame:
-    return regression.predict_next_close(build_panel(spark, tables_dir), from_date)
+    return regression.predict_next_close(stored_panel(spark, tables_dir), from_date)
 
 
 def training_mae_job(spark: SparkSession, tables_dir: str, from_date=TRAINING_START) -> DataFrame:
-    return regression.training_mae(build_panel(spark, tables_dir), from_date)
+    return regression.training_mae(stored_panel(spark, tables_dir), from_date)
 
 
 # Reference SQL for the panel-side jobs, over views named after the tables.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickercast.functions.calendar import attach_next_session, default_range, trading_calendar
 from tickercast.functions.time import utc_date, utc_midnight
 from tickercast.operators import backtest, features, prototype, regression
-from tickercast.plans.panel_jobs import build_panel, freshness_gate
+from tickercast.plans.panel_jobs import build_panel, freshness_gate, stored_panel
 from tickercast.plans.run_dates import TRAINING_START, replay_as_of, to_date
 from tickercast.schemas import FEATURES, PREDICTION_SCHEMA, SCALED_FEATURES
 from tickercast.session import fresh_dir, prepare
@@ -62,7 +62,7 @@ def prediction_rows(predictions: DataFrame, holidays: DataFrame, bounds=None) ->
 
 
 def prediction_rows_job(spark: SparkSession, tables_dir: str, from_date=TRAINING_START) -> DataFrame:
-    preds = regression.predict_next_close(build_panel(spark, tables_dir), from_date)
+    preds = regression.predict_next_close(stored_panel(spark, tables_dir), from_date)
     newest = replay_as_of(_read(spark, tables_dir, PRICE_BARS)) - dt.timedelta(days=1)
     return prediction_rows(preds, _read(spark, tables_dir, HOLIDAYS), bounds=(to_date(from_date), newest))
 
@@ -130,7 +130,7 @@ def walk_forward_backtest_job(spark: SparkSession, tables_dir: str, from_date=TR
                               start=None, end=None) -> DataFrame:
     """Forecast history over every session from ``start`` (default ``from_date``) to ``end``
     (default the newest bar date)."""
-    panel = build_panel(spark, tables_dir)
+    panel = stored_panel(spark, tables_dir)
     if end is None:
         end = replay_as_of(_read(spark, tables_dir, PRICE_BARS)) - dt.timedelta(days=1)
     start = start or from_date
