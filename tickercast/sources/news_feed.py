@@ -65,15 +65,36 @@ def with_news_id(landed: DataFrame) -> DataFrame:
                          "company", "fetch_date", "data")
 
 
+def article_structs(data: Column) -> Column:
+    """The ``articles`` array of a response as structs of text fields; null when there is none."""
+    articles = P.get(P.parse(data), "$.articles", "array<variant>")
+    return F.transform(articles, lambda a: F.struct(*[P.get(a, path, "string").alias(name)
+                                                      for name, path in ARTICLE_FIELDS.items()]))
+
+
+def parsed_payloads(raw: DataFrame) -> DataFrame:
+    """One row per response: id, company, fetch time, ``accepted`` and its parsed ``articles``.
+
+    Rejected responses keep their row with null articles, so a set of
+    payloads can be marked handled from this frame alone; the JSON text is
+    parsed here once and dropped.
+    """
+    checked = validate_news(raw)
+    return checked.select("unique_id", "company", "fetch_date", "accepted",
+                          F.when(F.col("accepted"), article_structs(F.col("data"))).alias("articles"))
+
+
+def explode_parsed(parsed: DataFrame) -> DataFrame:
+    """One row per article of the accepted rows of ``parsed_payloads``, fields as text."""
+    exploded = parsed.where("accepted").select(
+        "unique_id", "company", "fetch_date", F.posexplode("articles").alias("article_index", "a"))
+    return exploded.select("unique_id", "company", "fetch_date", "article_index",
+                           *[F.col(f"a.{name}").alias(name) for name in ARTICLE_FIELDS])
+
+
 def explode_articles(raw: DataFrame) -> DataFrame:
     """One row per element of ``articles`` of each accepted response, fields as text."""
-    accepted = validate_news(raw).where("accepted")
-    exploded = accepted.select(
-        "unique_id", "company", "fetch_date",
-        F.posexplode(P.get(P.parse(F.col("data")), "$.articles", "array<variant>")).alias("article_index", "a"),
-    )
-    fields = [P.get(F.col("a"), path, "string").alias(name) for name, path in ARTICLE_FIELDS.items()]
-    return exploded.select("unique_id", "company", "fetch_date", "article_index", *fields)
+    return explode_parsed(parsed_payloads(raw))
 
 
 def parse_publication_times(articles: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from tickercast.operators import dedup, panel, prototype
 from tickercast.plans import ingest_jobs, news_jobs
 from tickercast.schemas import CLEAN_NEWS_SCHEMA, PRICE_BAR_SCHEMA, RAW_NEWS_SCHEMA, RAW_STOCKS_SCHEMA
 from tickercast.session import prepare
-from tickercast.sources import price_feed, typed_tables
+from tickercast.sources import news_feed, price_feed, typed_tables
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +80,8 @@ def start_clean_news_stream(spark: SparkSession, raw_source_path: str, lexicon:
     stream = _source(spark, "parquet", raw_source_path, RAW_NEWS_SCHEMA, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = news_jobs.scored_articles(batch, lexicon).select(*news_jobs.CLEAN_NEWS_COLUMNS)
+        parsed = news_feed.parsed_payloads(batch).checkpoint(eager=True)
+        rows = news_jobs.score_parsed(parsed, lexicon).select(*news_jobs.CLEAN_NEWS_COLUMNS)
         _write_batch_partition(rows, clean_path, batch_id)
 
     return _start(stream, handle, checkpoint_path, processing_time)
