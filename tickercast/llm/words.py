@@ -83,6 +83,11 @@ def slices(column: pa.Array, max_bytes: int = 8 << 20) -> Iterator[tuple[int, in
         row = stop
 
 
+def is_separator(data: np.ndarray) -> np.ndarray:
+    """Which bytes separate words."""
+    return _SEPARATOR[data]
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """Bytes with A to Z in lower case and everything else unchanged."""
     return _LOWER[data]
@@ -162,3 +167,31 @@ def whole_windows(words: Words, size: int) -> np.ndarray:
         return np.zeros(0, dtype=bool)
     last = np.repeat(words.first[1:], np.diff(words.first))
     return np.arange(n) + size <= last[:n]
+
+
+def sums_per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sum of the values between each pair of neighbouring offsets."""
+    totals = np.zeros(len(values) + 1, dtype=np.float64 if values.dtype.kind == "f" else np.int64)
+    np.cumsum(values, out=totals[1:])
+    return totals[offsets[1:]] - totals[offsets[:-1]]
+
+
+def repeated_values(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values that occur at least twice."""
+    ordered = np.sort(values)
+    return np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+
+
+def is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Whether each value occurs in a sorted array."""
+    if not len(ordered):
+        return np.zeros(len(values), dtype=bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
+def covered_by_windows(starts: np.ndarray, size: int) -> np.ndarray:
+    """Which of len(starts) + size - 1 positions lie in a window whose start is marked."""
+    steps = np.zeros(len(starts) + size, dtype=np.int32)
+    steps[:len(starts)] += starts
+    steps[size:] -= starts
+    return np.cumsum(steps)[:-1] > 0
