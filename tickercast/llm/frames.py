@@ -27,7 +27,7 @@ def join_lookup(df: DataFrame, lookup: DataFrame, on: str, max_rows: int = 100_0
     The lookup is broadcast when it has at most `max_rows` rows. A larger one is
     joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    lookup = lookup.withColumnRenamed(on, "lookup_key")
+    lookup = lookup.withColumnRenamed(on, "lookup_key").checkpoint()
     if lookup.count() <= max_rows:
         lookup = F.broadcast(lookup)
     return df.join(lookup, df[on].eqNullSafe(lookup["lookup_key"]), "left").drop("lookup_key")
