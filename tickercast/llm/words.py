@@ -195,3 +195,21 @@ def covered_by_windows(starts: np.ndarray, size: int) -> np.ndarray:
     steps[:len(starts)] += starts
     steps[size:] -= starts
     return np.cumsum(steps)[:-1] > 0
+
+
+def join_words(texts: TextBytes, words: Words, kept: np.ndarray) -> pa.Array:
+    """Each text as its kept words joined by single spaces."""
+    chosen = np.flatnonzero(kept)
+    owner = words.text_of[chosen]
+    followed = np.zeros(len(chosen), dtype=np.int64)
+    followed[:-1] = owner[1:] == owner[:-1]
+    starts, ends = words.starts[chosen], words.ends[chosen]
+    steps = np.zeros(len(texts.data) + 1, dtype=np.int8)
+    steps[starts] += 1
+    steps[ends + followed] -= 1
+    inside = np.cumsum(steps[:-1], dtype=np.int8) > 0
+    data = texts.data.copy()
+    data[ends[followed == 1]] = 0x20
+    offsets = np.zeros(len(texts) + 1, dtype=np.int32)
+    np.cumsum(sums_per_text(inside, texts.offsets), out=offsets[1:])
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data[inside]))
