@@ -1,8 +1,10 @@
-"""Connected components of a large graph of links, as DataFrame joins."""
+"""Groups of similar items from shared buckets, and connected components, as DataFrame joins."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,3 +37,43 @@ def connected_components(links: DataFrame) -> DataFrame:
             roots = edges.select(F.col("v").alias("node")).distinct()
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
                 roots.withColumn("component", F.col("node")))
+
+
+def group_similar(members: DataFrame, marks: DataFrame, near: Callable[[Column, Column], Column],
+                  confirm: Callable[[DataFrame], DataFrame], store: str, centres: int = 4) -> DataFrame:
+    """Components (node, component) of the nodes that share a bucket and are similar; others are left out.
+
+    `members` has the long columns (bucket, node) and `marks` one row (node, mark) per node. `near` says from two
+    marks whether a pair is worth comparing, and `confirm` returns the pairs (a, b) that are truly linked.
+
+    All pairs of a bucket would grow with the square of a group of copies. So nodes are first compared with
+    a few centres of their buckets. Then those that share a bucket but lie in different components so far are compared
+    pair by pair, which finds every link that the centres missed. `store` is an unused shared folder.
+    """
+    spark = members.sparkSession
+    rank = F.struct(F.xxhash64(F.pmod("bucket", F.lit(centres)), "node"), F.col("node").alias("node"))
+    shared = members.groupBy("bucket").agg(F.count("node").alias("n"), F.min(rank)["node"].alias("centre")).where("n > 1")
+    members.join(shared.drop("n"), "bucket").write.parquet(f"{store}/buckets")
+    buckets = spark.read.parquet(f"{store}/buckets")
+
+    left, right = (marks.select(F.col("node").alias(name), F.col("mark").alias(f"mark_{name}")) for name in "ab")
+    compared = (
+        buckets.where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+        .join(left, "a").join(right, "b").where(near(F.col("mark_a"), F.col("mark_b"))).select("a", "b").checkpoint()
+    )
+    links = confirm(compared).checkpoint()
+    components = connected_components(links)
+
+    placed = buckets.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    divided = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    one = placed.join(divided.select("bucket"), "bucket").join(marks, "node").checkpoint()
+    other = one.select("bucket", *[F.col(name).alias(f"other_{name}") for name in ("node", "component", "mark")])
+    pairs = (
+        one.join(other, (one["bucket"] == other["bucket"]) & (F.col("node") < F.col("other_node"))
+                 & (F.col("component") != F.col("other_component")) & near(F.col("mark"), F.col("other_mark")))
+        .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+        .join(compared, ["a", "b"], "left_anti").checkpoint()
+    )
+    if pairs.isEmpty():
+        return components
+    return connected_components(links.unionByName(confirm(pairs)))

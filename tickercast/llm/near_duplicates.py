@@ -19,11 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickercast.llm import words as W
-from tickercast.llm.components import connected_components
+from tickercast.llm.components import group_similar
 from tickercast.llm.frames import documents, fields_of, whole_row
 from tickercast.session import fresh_dir, prepare
 
@@ -33,7 +33,6 @@ MIN_PERCENT = 75
 # A pair at 75 % misses all 30 bands of 4 samples with a probability of about 1 in 100,000.
 BANDS, ROWS = 30, 4
 SAMPLES = BANDS * ROWS
-CENTRES = 4
 
 SKETCH_BITS = 512
 # Estimated similarity below which a pair is not compared: six standard deviations under 75 %.
@@ -144,15 +143,10 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
     return pairs.join(left, "a").join(right, "b").where(F.arrow_udf(_similar, "boolean")("left", "right")).select("a", "b").distinct()
 
 
-def _promising(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs whose odd sketches differ in few enough bits."""
-    left = nodes.select(F.col("node").alias("a"), F.col("odd").alias("odd_a"))
-    right = nodes.select(F.col("node").alias("b"), F.col("odd").alias("odd_b"))
-    return pairs.join(left, "a").join(right, "b").where(_different_bits("odd_a", "odd_b") <= MOST_DIFFERENT_BITS).select("a", "b")
-
-
-def _different_bits(a: str, b: str):
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+def _alike(left: Column, right: Column) -> Column:
+    """Whether two odd sketches differ in few enough bits."""
+    different = [F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(SKETCH_BITS // 64)]
+    return sum(different, F.lit(0)) <= MOST_DIFFERENT_BITS
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -174,25 +168,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
      .write.parquet(f"{store}/nodes"))
     nodes = spark.read.parquet(f"{store}/nodes")
 
-    members = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
-    rank = F.struct(F.xxhash64(F.col("band") % CENTRES, "node"), F.col("node").alias("node"))
-    centres = members.groupBy("bucket").agg(F.count("node").alias("n"), F.min(rank)["node"].alias("centre")).where("n > 1").drop("n")
-    members.join(centres, "bucket").select("bucket", "node", "centre").write.parquet(f"{store}/buckets")
-    buckets = spark.read.parquet(f"{store}/buckets")
-
-    ordered = buckets.where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-    links = _confirmed(_promising(ordered, nodes).checkpoint(), nodes, docs).checkpoint()
-    components = connected_components(links)
-
-    placed = buckets.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    divided = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    odd = placed.join(divided.select("bucket"), "bucket").join(nodes.select("node", "odd"), "node").checkpoint()
-    other = odd.select("bucket", F.col("node").alias("other"), F.col("component").alias("other_component"), F.col("odd").alias("other_odd"))
-    apart = odd.join(other, (odd["bucket"] == other["bucket"]) & (F.col("node") < F.col("other"))
-                     & (F.col("component") != F.col("other_component")) & (_different_bits("odd", "other_odd") <= MOST_DIFFERENT_BITS))
-    pairs = apart.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct().join(ordered, ["a", "b"], "left_anti").checkpoint()
-    components = connected_components(links.unionByName(_confirmed(pairs, nodes, docs)))
-
+    components = group_similar(
+        nodes.select(F.explode("bands").alias("bucket"), "node"), nodes.select("node", F.col("odd").alias("mark")),
+        _alike, lambda pairs: _confirmed(pairs, nodes, docs), store)
     ids = sketches.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
     placed = ids.join(components, "node", "left").select("node", "least", F.coalesce("component", "node").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("least").alias("component_id"))
