@@ -54,7 +54,7 @@ def text_blocks(html: str) -> list[tuple[str, float, int]]:
         if text:
             parent = next(e for e in reversed(stack) if e[0] not in SINGLE)
             length = text.count(" ") + 1
-            blocks.append((text, stack[-1][2] + min(length / 20, 2.0) - 0.5 - 4.0 * min(linked / len(text), 1.0), parent[1]))
+            blocks.append((text, stack[-1][2] + min(length / 10, 3.0) - 0.5 - 4.0 * min(linked / len(text), 1.0), parent[1]))
         parts.clear()
         linked = 0
 
