@@ -40,25 +40,25 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def group_similar(members: DataFrame, marks: DataFrame, near: Callable[[Column, Column], Column],
-                  confirm: Callable[[DataFrame], DataFrame], store: str, centres: int = 3) -> DataFrame:
+                  confirm: Callable[[DataFrame], DataFrame], store: str) -> DataFrame:
     """Components (node, component) of the nodes that share a bucket and are similar; others are left out.
 
     `members` has the long columns (bucket, node) and `marks` one row (node, mark) per node. `near` says from two
     marks whether a pair is worth comparing, and `confirm` returns the pairs (a, b) that are truly linked.
 
-    All pairs of a bucket would grow with the square of a group of copies. So nodes are first compared with
-    a few centres: under each of several random orders of all nodes, the first one that shares a bucket with them. A
-    group of copies thereby agrees on its centres. Then nodes that share a bucket but lie in different components so
-    far are compared pair by pair, which finds every link that the centres missed. `store` is an unused shared folder.
+    All pairs of a bucket would grow with the square of a group of copies. So each node is first compared with one
+    centre: of the nodes that share a bucket with it, the one with the most company in its own buckets. In a group of
+    copies that is the text closest to what they have in common. Then nodes that share a bucket but lie in different
+    components so far are compared pair by pair, which finds every link that the centres missed. `store` is an unused
+    shared folder.
     """
     spark = members.sparkSession
-    orders = [F.struct(F.xxhash64(F.lit(i), "node"), F.col("node").alias("node")).alias(f"first_{i}") for i in range(centres)]
-    shared = members.select("bucket", "node", *orders).groupBy("bucket").agg(
-        F.count("node").alias("n"), *[F.min(f"first_{i}").alias(f"first_{i}") for i in range(centres)]).where("n > 1")
-    members.join(shared.drop("n"), "bucket").write.parquet(f"{store}/buckets")
+    shared = members.groupBy("bucket").agg(F.count("node").alias("company")).where("company > 1")
+    members.join(shared, "bucket").write.parquet(f"{store}/buckets")
     buckets = spark.read.parquet(f"{store}/buckets")
-    firsts = buckets.groupBy("node").agg(*[F.min(f"first_{i}")["node"].alias(f"first_{i}") for i in range(centres)])
-    near_centres = firsts.select("node", F.explode(F.array(*[f"first_{i}" for i in range(centres)])).alias("centre"))
+    popular = buckets.groupBy("node").agg(F.struct((-F.sum("company")).alias("rank"), F.first("node").alias("centre")).alias("self"))
+    first = buckets.join(popular, "node").groupBy("bucket").agg(F.min("self").alias("first"))
+    near_centres = buckets.join(first, "bucket").groupBy("node").agg(F.min("first")["centre"].alias("centre"))
 
     left, right = (marks.select(F.col("node").alias(name), F.col("mark").alias(f"mark_{name}")) for name in "ab")
     compared = (

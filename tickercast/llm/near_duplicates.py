@@ -32,11 +32,12 @@ MIN_PERCENT = 75
 
 # A pair at 75 % misses all 30 bands of 4 samples with a probability of about 1 in 100,000.
 BANDS, ROWS = 30, 4
-SAMPLES = BANDS * ROWS
+# The odd sketch folds more samples than the bands use, as its precision grows with their number.
+SAMPLES = 480
 
-SKETCH_BITS = 512
-# Estimated similarity below which a pair is not compared: six standard deviations under 75 %.
-LEAST_ESTIMATE = 0.5
+SKETCH_BITS = 2048
+# Estimated similarity below which a pair is not compared: three standard deviations under 75 %.
+LEAST_ESTIMATE = 0.68
 MOST_DIFFERENT_BITS = int(SKETCH_BITS / 2 * (1 - np.exp(-4 * SAMPLES * (1 - LEAST_ESTIMATE) / SKETCH_BITS)))
 
 _RANDOM = np.random.default_rng(7)
@@ -86,7 +87,8 @@ def _sketch(texts: W.TextBytes) -> dict[str, np.ndarray]:
         for sample in range(SAMPLES):
             least = np.minimum.reduceat(short * _FACTORS[sample] + _SHIFTS[sample], starts)
             mixed = W.mix(least.astype(np.uint64) + (np.uint64(sample + 1) << np.uint64(32)))
-            keys[sample // ROWS] = W.mix(keys[sample // ROWS] + mixed)
+            if sample < BANDS * ROWS:
+                keys[sample // ROWS] = W.mix(keys[sample // ROWS] + mixed)
             place = mixed % np.uint64(SKETCH_BITS)
             bits[rows, (place >> np.uint64(6)).astype(int)] ^= np.uint64(1) << (place & np.uint64(63))
         bands[filled], odd[filled] = keys.T, bits
