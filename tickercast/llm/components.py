@@ -39,11 +39,11 @@ def connected_components(links: DataFrame) -> DataFrame:
                 roots.withColumn("component", F.col("node")))
 
 
-def group_similar(members: DataFrame, marks: DataFrame, near: Callable[[Column, Column], Column],
+def group_similar(nodes: DataFrame, near: Callable[[Column, Column], Column],
                   confirm: Callable[[DataFrame], DataFrame], store: str) -> DataFrame:
     """Components (node, component) of the nodes that share a bucket and are similar; others are left out.
 
-    `members` has the long columns (bucket, node) and `marks` one row (node, mark) per node. `near` says from two
+    `nodes` has one row (node, buckets, mark) per node, with an array of bucket numbers. `near` says from two
     marks whether a pair is worth comparing, and `confirm` returns the pairs (a, b) that are truly linked.
 
     All pairs of a bucket would grow with the square of a group of copies. So each node is first compared with one
@@ -52,7 +52,9 @@ def group_similar(members: DataFrame, marks: DataFrame, near: Callable[[Column,
     components so far are compared pair by pair, which finds every link that the centres missed. `store` is an unused
     shared folder.
     """
-    spark = members.sparkSession
+    spark = nodes.sparkSession
+    members = nodes.select(F.explode(F.array_distinct("buckets")).alias("bucket"), "node")
+    marks = nodes.select("node", "mark")
     shared = members.groupBy("bucket").agg(F.count("node").alias("company")).where("company > 1")
     members.join(shared, "bucket").write.parquet(f"{store}/buckets")
     buckets = spark.read.parquet(f"{store}/buckets")
@@ -70,12 +72,14 @@ def group_similar(members: DataFrame, marks: DataFrame, near: Callable[[Column,
 
     placed = buckets.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     divided = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    one = placed.join(divided.select("bucket"), "bucket").join(marks, "node").checkpoint()
-    other = one.select("bucket", *[F.col(name).alias(f"other_{name}") for name in ("node", "component", "mark")])
+    one = placed.join(divided.select("bucket"), "bucket").join(nodes, "node").checkpoint()
+    other = one.select("bucket", *[F.col(name).alias(f"other_{name}") for name in ("node", "component", "mark", "buckets")])
+    first_shared = F.array_min(F.array_intersect("buckets", "other_buckets"))
     pairs = (
         one.join(other, (one["bucket"] == other["bucket"]) & (F.col("node") < F.col("other_node"))
-                 & (F.col("component") != F.col("other_component")) & near(F.col("mark"), F.col("other_mark")))
-        .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+                 & (F.col("component") != F.col("other_component")) & near(F.col("mark"), F.col("other_mark"))
+                 & (one["bucket"] == first_shared))
+        .select(F.col("node").alias("a"), F.col("other_node").alias("b"))
         .join(compared, ["a", "b"], "left_anti").checkpoint()
     )
     if pairs.isEmpty():

@@ -171,8 +171,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nodes = spark.read.parquet(f"{store}/nodes")
 
     components = group_similar(
-        nodes.select(F.explode("bands").alias("bucket"), "node"), nodes.select("node", F.col("odd").alias("mark")),
-        _alike, lambda pairs: _confirmed(pairs, nodes, docs), store)
+        nodes.select("node", F.col("bands").alias("buckets"), F.col("odd").alias("mark")), _alike,
+        lambda pairs: _confirmed(pairs, nodes, docs), store)
     ids = sketches.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
     placed = ids.join(components, "node", "left").select("node", "least", F.coalesce("component", "node").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("least").alias("component_id"))
