@@ -73,12 +73,12 @@ def group_similar(nodes: DataFrame, near: Callable[[Column, Column], Column],
     placed = buckets.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     divided = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     one = placed.join(divided.select("bucket"), "bucket").join(nodes, "node").checkpoint()
-    other = one.select("bucket", *[F.col(name).alias(f"other_{name}") for name in ("node", "component", "mark", "buckets")])
+    other = one.select([F.col(name).alias(f"other_{name}") for name in one.columns])
     first_shared = F.array_min(F.array_intersect("buckets", "other_buckets"))
     pairs = (
-        one.join(other, (one["bucket"] == other["bucket"]) & (F.col("node") < F.col("other_node"))
+        one.join(other, (F.col("bucket") == F.col("other_bucket")) & (F.col("node") < F.col("other_node"))
                  & (F.col("component") != F.col("other_component")) & near(F.col("mark"), F.col("other_mark"))
-                 & (one["bucket"] == first_shared))
+                 & (F.col("bucket") == first_shared))
         .select(F.col("node").alias("a"), F.col("other_node").alias("b"))
         .join(compared, ["a", "b"], "left_anti").checkpoint()
     )
