@@ -11,10 +11,12 @@ The benchmark is the query set: it is searched in blocks of bounded size against
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,6 +150,18 @@ def find_leaks(texts: W.TextBytes, pieces: Pieces) -> list[list[dict]]:
     return [sorted(matches.values(), key=lambda m: (m["start"], m["end"])) for matches in found]
 
 
+def _search(index: Broadcast) -> Callable[[pa.Array], pa.Array]:
+    """A function that finds the leaks of a broadcast block of pieces in a column of texts."""
+    fields = pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())])
+
+    def search(text: pa.Array) -> pa.Array:
+        leaks = [leak for start, stop in W.slices(text, SLICE_BYTES)
+                 for leak in find_leaks(W.text_bytes(text[start:stop]), index.value)]
+        return pa.array(leaks, pa.list_(fields))
+
+    return search
+
+
 def mark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents with `leaks`: the benchmark texts that occur in them, with the place and edits of the best piece.
 
@@ -163,12 +177,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         index = sc.broadcast(index_pieces([(row["item_id"], row["text"]) for row in rows]))
 
-        def search(text: pa.Array, index=index) -> pa.Array:
-            leaks = [leak for start, stop in W.slices(text, SLICE_BYTES)
-                     for leak in find_leaks(W.text_bytes(text[start:stop]), index.value)]
-            return pa.array(leaks, pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("edits", pa.int32())])))
-
-        found.append(F.arrow_udf(search, LEAKS)(docs["text"]))
+        found.append(F.arrow_udf(_search(index), LEAKS)(docs["text"]))
     return docs.select(whole_row(docs).alias("row"), F.concat(*found).alias("leaks")).select(
         *fields_of("row", docs.columns, without=("leaks",)), "leaks")
 
