@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """The payload as a variant; null for null or malformed JSON."""
-    return F.try_parse_json(text)
+    """The payload as a variant; null for null or malformed JSON.
+
+    The parser stops after the first value. Read as the only element of an array, a payload with
+    anything after it is malformed too. Of a repeated key the last value counts (``session.RUNTIME_CONF``).
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def get(v: Column, path: str, type_: str = "variant") -> Column:

@@ -28,7 +28,7 @@ def as_date(value) -> Column:
 
 
 # The one publication-time format the news feed promises, e.g. 2024-09-03T10:00:00Z.
-PUBLISHED_AT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+PUBLISHED_AT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
 def parse_published_at(text: Column) -> Column:

@@ -11,10 +11,10 @@ every whole-word occurrence begins with its first word, so no match is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickercast.functions.time import as_date, utc_date
+from tickercast.functions.time import as_date, utc_date, utc_midnight
 from tickercast.operators.ranking import row_numbers
 
 # Letters and digits; anything else separates words.
@@ -47,11 +47,23 @@ def term_pattern(term: Column) -> Column:
     return F.concat(F.lit(f"(?<!{WORD_CHAR})\\Q"), F.lower(term), F.lit(f"\\E(?!{WORD_CHAR})"))
 
 
+def _published(articles: DataFrame, first, last) -> DataFrame:
+    """The articles of the days from first to last, by a filter that Parquet statistics can use."""
+    if first is None or last is None:
+        return articles.where(F.lit(False))
+    return articles.where((F.col("pub_date") >= utc_midnight(as_date(first)))
+                          & (F.col("pub_date") < utc_midnight(F.date_add(as_date(last), 1))))
+
+
 def news_search(requests: DataFrame, articles: DataFrame, as_of) -> DataFrame:
-    """One row per resolved request and matching url, ranked by hits then url."""
+    """One row per resolved request and matching url, ranked by hits then url.
+
+    Matching articles without a url count as one result with a null url, ranked last among equal hits.
+    """
     reqs = resolve_requests(requests, as_of).withColumn("_word", _first_word(F.col("company")))
     reqs = reqs.where((F.col("language") == CORPUS_LANGUAGE) & F.col("_word").isNotNull())
-    docs = articles.where(F.col("pub_date").isNotNull()).select(
+    span = reqs.agg(F.min("from_date").alias("first"), F.max("to_date").alias("last")).first()
+    docs = _published(articles, span["first"], span["last"]).select(
         "url", "title", "description", utc_date(F.col("pub_date")).alias("day"))
     words = F.array_distinct(F.filter(
         F.split(F.lower(F.concat_ws(" ", "title", "description")), NON_WORD), lambda w: F.length(w) > 0))
@@ -110,8 +122,8 @@ def backfill_payloads(requests: DataFrame, articles: DataFrame) -> tuple[DataFra
     The summary has company, from_date, to_date, n_articles and the ranked
     urls. Responses are ``ok`` payloads of at most ``PAGE_SIZE`` ranked articles
     each, so no task ever holds more than a page of article text per request;
-    they are stamped as fetched at midnight UTC after ``to_date``, which keeps
-    their ids stable across reruns.
+    they name the request's dates and their page, and are stamped as fetched at midnight UTC after
+    ``to_date``, so every request has responses of its own, with ids that are stable across reruns.
     """
     reqs = dated_english_requests(requests)
     hits = news_search(reqs, articles, "1970-01-02")
@@ -120,25 +132,29 @@ def backfill_payloads(requests: DataFrame, articles: DataFrame) -> tuple[DataFra
         F.count(F.lit(1)).alias("n_articles"),
         F.sort_array(F.collect_list(F.struct("rank", "url"))).alias("_ranked"),
     ).select(*key, "n_articles", F.col("_ranked.url").alias("urls"))
-    by_url = articles.where(F.col("url").isNotNull()).withColumn(
-        "_r", F.row_number().over(Window.partitionBy("url").orderBy(
-            F.col("pub_date").asc_nulls_last(), F.col("title").asc_nulls_last(),
-            F.col("description").asc_nulls_last(), F.col("source_name").asc_nulls_last(),
-            F.col("author").asc_nulls_last()))).where("_r = 1")
     article = F.struct(
         F.struct(F.lit(None).cast("string").alias("id"), F.col("source_name").alias("name")).alias("source"),
         "author", "title", "description", "url", F.lit(None).cast("string").alias("urlToImage"),
         F.date_format("pub_date", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("publishedAt"),
         F.lit(None).cast("string").alias("content"))
-    ranked = hits.join(by_url.select("url", article.alias("article")), "url")
+    # A url can have several versions. Each request lands one that itself matches the request.
+    span = reqs.agg(F.min("from_date").alias("first"), F.max("to_date").alias("last")).first()
+    versions = _published(articles, span["first"], span["last"]).select(
+        F.col("url").alias("version_url"), utc_date(F.col("pub_date")).alias("day"), article.alias("article"))
+    pattern = term_pattern(F.col("company"))
+    matching = hits.join(versions, hits["url"].eqNullSafe(versions["version_url"])).where(
+        F.col("day").between(F.col("from_date"), F.col("to_date"))
+        & (occurrences(F.col("article.title"), pattern) + occurrences(F.col("article.description"), pattern) > 0))
+    ranked = matching.groupBy(*key, "rank").agg(F.min(F.struct("day", "article"))["article"].alias("article"))
     counts = summary.select(*key, "n_articles")
     pages = (ranked.withColumn("page", F.floor((F.col("rank") - 1) / PAGE_SIZE))
              .groupBy(*key, "page")
              .agg(F.sort_array(F.collect_list(F.struct("rank", "article"))).alias("_items"))
              .join(counts, key))
     data = F.to_json(F.struct(F.lit("ok").alias("status"), F.col("n_articles").alias("totalResults"),
+                              F.col("from_date").alias("from"), F.col("to_date").alias("to"), F.col("page").alias("page"),
                               F.col("_items.article").alias("articles")))
-    fetched = F.timestamp_seconds((F.unix_date(F.date_add("to_date", 1)).cast("bigint") + F.col("page")) * 86_400)
+    fetched = utc_midnight(F.date_add("to_date", 1))
     landed = pages.select("company", fetched.alias("fetch_date"), data.alias("data"))
     return summary, landed
 

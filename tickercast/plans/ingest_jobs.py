@@ -10,8 +10,9 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickercast.operators import dedup
 from tickercast.schemas import FEATURES, LANDED_NEWS_SCHEMA, PRICE_BAR_SCHEMA, RAW_NEWS_SCHEMA, RAW_STOCKS_SCHEMA
@@ -76,9 +77,17 @@ def news_land_raw_job(spark: SparkSession, tables_dir: str, raw_table_path: str
     return spark.read.schema(RAW_NEWS_SCHEMA).parquet(path)
 
 
+def _read_landed(spark: SparkSession, schema: T.StructType, payload: str, landing_path: str) -> DataFrame:
+    """Landed JSON lines; the whole text of a broken line becomes its payload, to be rejected and kept."""
+    broken = "_broken_line"
+    lines = (spark.read.schema(T.StructType([*schema.fields, T.StructField(broken, T.StringType())]))
+             .option("timestampFormat", LANDED_TIMESTAMP_FORMAT).option("mode", "PERMISSIVE")
+             .option("columnNameOfCorruptRecord", broken).json(landing_path))
+    return lines.withColumn(payload, F.coalesce(F.col(broken), F.col(payload))).select(*schema.fieldNames())
+
+
 def read_landed_news(spark: SparkSession, landing_path: str) -> DataFrame:
-    return (spark.read.schema(LANDED_NEWS_SCHEMA).option("timestampFormat", LANDED_TIMESTAMP_FORMAT)
-            .option("mode", "PERMISSIVE").json(landing_path))
+    return _read_landed(spark, LANDED_NEWS_SCHEMA, "data", landing_path)
 
 
 def ingest_news_batch(spark: SparkSession, landed: DataFrame, raw_table_path: str,
@@ -173,9 +182,8 @@ def stock_land_raw_job(spark: SparkSession, tables_dir: str, raw_table_path: str
 
 
 def read_landed_stocks(spark: SparkSession, landing_path: str) -> DataFrame:
-    schema = "stock_symbol string, fetch_date timestamp, raw_data string"
-    return (spark.read.schema(schema).option("timestampFormat", LANDED_TIMESTAMP_FORMAT)
-            .option("mode", "PERMISSIVE").json(landing_path))
+    schema = T.StructType().add("stock_symbol", "string").add("fetch_date", "timestamp").add("raw_data", "string")
+    return _read_landed(spark, schema, "raw_data", landing_path)
 
 
 def ingest_stock_batch(spark: SparkSession, landed: DataFrame, raw_table_path: str,
@@ -183,11 +191,15 @@ def ingest_stock_batch(spark: SparkSession, landed: DataFrame, raw_table_path: s
     """Validate landed price responses, append accepted ones and quarantine the rest.
 
     Price responses carry no id, so a record's identity for rerun safety is a
-    hash of symbol, fetch time and text. One symbol's failures never stop the
+    hash of symbol, fetch time, text and its number among equal responses: repeats are all stored, and a
+    rerun stores none again. One symbol's failures never stop the
     others: every record is judged on its own.
     """
-    record_id = F.sha2(F.to_json(F.struct("stock_symbol", F.unix_micros("fetch_date").alias("t"), "raw_data")), 256)
-    validated = (price_feed.validate_stocks(landed).withColumn("record_id", record_id)
+    content = F.sha2(F.to_json(F.struct("stock_symbol", F.unix_micros("fetch_date").alias("t"), "raw_data")), 256)
+    repeat = F.row_number().over(Window.partitionBy("content").orderBy("content"))
+    numbered = landed.withColumn("content", content).withColumn("repeat", repeat)
+    validated = (price_feed.validate_stocks(numbered)
+                 .withColumn("record_id", F.concat_ws("-", "content", "repeat")).drop("content", "repeat")
                  .checkpoint(eager=True))
     accepted = validated.where("accepted").select("record_id", "stock_symbol", "raw_data", "fetch_date")
     rejected = validated.where(~F.col("accepted")).select("record_id", "stock_symbol", "fetch_date",

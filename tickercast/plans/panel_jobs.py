@@ -95,13 +95,14 @@ def freshness_gate_job(spark: SparkSession, tables_dir: str, as_of=None) -> Data
 def validate_dates(rows: DataFrame, strict: bool, rejected_path: str | None = None) -> DataFrame:
     """Rows with a valid ``pub_date``.
 
-    Strict mode fails the job on the first null date. Otherwise the null-date
+    Strict mode looks for a null date at once and raises ``ValueError`` if there is one, whichever columns
+    the caller reads later. Otherwise the null-date
     rows are written to ``rejected_path`` (when given) and left out.
     """
     if strict:
-        checked = F.when(F.col("pub_date").isNull(),
-                         F.raise_error(F.lit("panel row with a null pub_date"))).otherwise(F.col("pub_date"))
-        return rows.withColumn("pub_date", checked.cast("date"))
+        if not rows.where(F.col("pub_date").isNull()).isEmpty():
+            raise ValueError("panel row with a null pub_date")
+        return rows
     if rejected_path is not None:
         rows.where(F.col("pub_date").isNull()).write.mode("append").parquet(rejected_path)
     return rows.where(F.col("pub_date").isNotNull())

@@ -93,7 +93,7 @@ def upsert_predictions(spark: SparkSession, rows: DataFrame, table_path: str) ->
         touched = existing.join(rows.select("session").distinct(), "session", "left_semi")
         kept = touched.join(rows.select("model_name"), "model_name", "left_anti")
         merged = kept.unionByName(rows.select(*kept.columns)).checkpoint(eager=True)
-    (merged.repartition("session").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", "session").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("session").parquet(table_path))
 
 

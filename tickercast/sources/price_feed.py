@@ -18,9 +18,9 @@ SERIES_KEY = "Time Series (Daily)"
 RATE_LIMIT_MARKER = "Alpha Vantage"
 BAR_KEYS = {"open": "1. open", "high": "2. high", "low": "3. low", "close": "4. close", "volume": "5. volume"}
 
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def rejection_reason(raw_data: Column) -> Column:

@@ -111,7 +111,7 @@ def write_models(spark: SparkSession, models: DataFrame, table_path: str) -> Dat
         kept = touched.join(incoming.select("company", "date"), ["company", "date"], "left_anti")
         merged = kept.unionByName(incoming).checkpoint(eager=True)
     # One writer per model date keeps each date partition to a single file.
-    (merged.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(table_path))
     return read_models(spark, table_path)
 
