@@ -67,11 +67,11 @@ def test_lines_keep_one_occurrence_of_each_group(spark):
 
 def test_simhash_is_the_majority_of_each_bit(spark):
     texts = [" ".join(_words(n, n)) for n in (1, 2, 35, 127, 128, 400)]
-    words = spark.createDataFrame([(t,) for t in texts], "text string").select(lines.line_words("text").alias("words"))
-    for row in words.selectExpr("words", "transform(words, w -> xxhash64(w)) as hashes").withColumn(
-            "simhash", lines.simhash(words["words"])).collect():
+    words = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select("id", lines.line_words("text").alias("words"))
+    found = {row["id"]: row["simhash"] for row in lines.add_simhash(words, ["id"]).collect()}
+    for row in words.selectExpr("id", "transform(words, w -> xxhash64(w)) as hashes").collect():
         bits = sum(1 << i for i in range(64) if 2 * sum(h >> i & 1 for h in row["hashes"]) > len(row["hashes"]))
-        assert row["simhash"] % (1 << 64) == bits
+        assert found[row["id"]] % (1 << 64) == bits
 
 
 def test_leaks_are_found_with_few_edits_and_in_other_case(spark):
