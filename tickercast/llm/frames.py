@@ -21,13 +21,16 @@ def fields_of(struct: str, names: list[str], without: tuple[str, ...] = ()) -> l
     return [F.col(f"{struct}.`{name}`").alias(name) for name in names if name not in without]
 
 
-def join_lookup(df: DataFrame, lookup: DataFrame, on: str, max_rows: int = 100_000) -> DataFrame:
-    """Left-join a lookup table with one row per key; null keys match each other.
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """The rows, computed once, and marked for broadcast if there are at most `max_rows` of them.
 
-    The lookup is broadcast when it has at most `max_rows` rows. A larger one is
-    joined by shuffle, where adaptive execution splits the partitions of hot keys.
+    A larger table is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    lookup = lookup.withColumnRenamed(on, "lookup_key").checkpoint()
-    if lookup.count() <= max_rows:
-        lookup = F.broadcast(lookup)
+    df = df.checkpoint()
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def join_lookup(df: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
+    """Left-join a lookup table with one row per key; null keys match each other."""
+    lookup = broadcast_if_small(lookup.withColumnRenamed(on, "lookup_key"))
     return df.join(lookup, df[on].eqNullSafe(lookup["lookup_key"]), "left").drop("lookup_key")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickercast.llm import words as W
 from tickercast.llm.components import group_similar
-from tickercast.llm.frames import documents, fields_of, whole_row
+from tickercast.llm.frames import broadcast_if_small, documents, fields_of, whole_row
 from tickercast.session import fresh_dir, prepare
 
 SHINGLE = 5
@@ -134,7 +134,9 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes that are similar on their full sets, which are made anew from the texts."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "sample"), "node")
+    # Texts are by far the largest table here; a small list of wanted ones spares their shuffle.
+    wanted = broadcast_if_small(
+        pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "sample"), "node"))
     texts = docs.select(F.col("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     sets = (
         texts.join(wanted, (texts["text_key"] == wanted["sample.text_key"]) & texts["doc_id"].eqNullSafe(wanted["sample.doc_id"]))
