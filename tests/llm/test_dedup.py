@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tickercast.llm import decontamination, lines, near_duplicates, passages
 
 SCHEMA = "doc_id long, text string, source string, component long, bucket string"
@@ -74,6 +76,14 @@ def test_simhash_is_the_majority_of_each_bit(spark):
         assert found[row["id"]] % (1 << 64) == bits
 
 
+def test_word_signs_turn_word_edits_into_character_edits(spark):
+    texts = [("the quick brown fox jumps", "the brown fox leaps"), ("", "one two"), ("é ü", "é ü")]
+    pairs = spark.createDataFrame(texts, "a string, b string")
+    signs = [lines.word_signs(lines.line_words(name)) for name in "ab"]
+    found = pairs.select(F.levenshtein(*signs).alias("edits"), F.length(signs[0]).alias("n")).collect()
+    assert [tuple(row) for row in found] == [(2, 5), (2, 0), (0, 2)]
+
+
 def test_leaks_are_found_with_few_edits_and_in_other_case(spark):
     item, other = " ".join(_words(6, 40)), " ".join(_words(7, 40))
     benchmark = spark.createDataFrame([(1, item), (2, other), (3, None), (4, "short")], "item_id long, text string")
