@@ -5,19 +5,18 @@ word and carries its log-probability; where a state has no arc for a word, its f
 leads to the shorter context at the cost of a backoff weight. A text is scored in one pass from left to
 right that carries the state.
 
-The counts of single words are exact for the whole vocabulary, which is too large for any one task, so
-each chunk of documents looks up the counts of its own words. Longer n-grams are kept if they make up at
-least 1 / MAX_ARCS of all tokens, which bounds the automaton whatever the size of the corpus.
+The model has every single word and every run of two or three words seen at least twice, so it grows with
+the corpus and is too large for any one task. Its tables stay in Spark: each chunk of documents looks up the
+n-grams of its own texts and builds the part of the automaton that these can reach.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickercast.llm import words as W
@@ -25,7 +24,7 @@ from tickercast.llm.chunks import in_chunks
 from tickercast.llm.frames import documents
 from tickercast.session import fresh_dir, prepare
 
-MAX_ARCS = 1 << 16
+LEAST_COUNT = 2
 DISCOUNT = 0.75
 END = np.uint64(0x5851F42D4C957F2D)
 SLICE_BYTES = 8 << 20
@@ -37,22 +36,11 @@ def _tokens(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """How often each token occurs in the column `text`: (word, n)."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, stop in W.slices(batch["text"], SLICE_BYTES):
-                words, n = np.unique(_tokens(batch["text"][start:stop])[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
 @dataclass
 class Automaton:
     """States 0 (no context), then one per context of one word, then of two words.
 
-    Arc i reads word number arc_keys[i] % MAX_ARCS in state arc_keys[i] // MAX_ARCS; keys are sorted.
+    Arc i reads word number arc_keys[i] % len(words) in state arc_keys[i] // len(words); keys are sorted.
     """
 
     words: np.ndarray
@@ -64,7 +52,7 @@ class Automaton:
     backoff: np.ndarray
 
     def numbers(self, tokens: np.ndarray) -> np.ndarray:
-        """The number of each frequent word, -1 for others."""
+        """The number of each word of the automaton, -1 for others."""
         if not len(self.words):
             return np.full(len(tokens), -1)
         at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
@@ -82,11 +70,12 @@ class Automaton:
             waiting, at = waiting[~end], at[~end]
             if not len(waiting):
                 break
-            key = at * MAX_ARCS + word[waiting]
-            arc = np.minimum(np.searchsorted(self.arc_keys, key), len(self.arc_keys) - 1)
-            hit = (self.arc_keys[arc] == key) & (word[waiting] >= 0)
-            score[waiting] += np.where(hit, self.arc_scores[arc], self.backoff[at])
-            target[waiting[hit]] = self.arc_targets[arc[hit]]
+            key = at * len(self.words) + word[waiting]
+            hit = W.is_in(key, self.arc_keys) & (word[waiting] >= 0)
+            arc = np.searchsorted(self.arc_keys, key[hit])
+            score[waiting[hit]] += self.arc_scores[arc]
+            score[waiting[~hit]] += self.backoff[at[~hit]]
+            target[waiting[hit]] = self.arc_targets[arc]
             waiting, at = waiting[~hit], self.failure[at[~hit]]
         return score, target
 
@@ -107,99 +96,130 @@ class Automaton:
         return out
 
 
-def _count_runs(texts: DataFrame, words, length: int, contexts) -> DataFrame:
-    """Runs of `length` frequent words whose first words are a kept run: (code, n).
-
-    A frequent run has only frequent parts, so leaving out the others loses none.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, kept = words.value, contexts.value if contexts else None
-        for batch in batches:
-            for start, stop in W.slices(batch["text"], SLICE_BYTES):
-                tokens, offsets = _tokens(batch["text"][start:stop])
-                at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
-                number = np.where(known[at] == tokens, at, -1)
-                code, whole = number.copy(), number >= 0
-                for _ in range(length - 1):
-                    code = code[:-1] * MAX_ARCS + number[len(number) - len(code) + 1:]
-                    whole = whole[:-1] & (number[len(number) - len(code):] >= 0)
-                inside = W.whole_windows(W.Words(tokens, tokens, tokens, offsets), length)
-                code = code[whole & inside] if len(code) else code
-                if kept is not None:
-                    code = code[W.is_in(code // MAX_ARCS, kept)]
-                runs, n = np.unique(code, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(n)], ["code", "n"])
-
-    return texts.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-
-
-def _level(code: np.ndarray, n: np.ndarray, context_counts: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Contexts, their backoffs, and the arc scores of n-grams (sorted codes) given the scores of their shorter forms."""
-    contexts, of = np.unique(code // MAX_ARCS, return_inverse=True)
-    mass = (n - DISCOUNT) / context_counts
-    left = np.maximum(1 - np.bincount(of, mass, minlength=len(contexts)), 1e-9)
-    return contexts, np.log10(left), np.log10(mass + left[of] * 10.0 ** lower)
-
-
-def fit_automaton(texts: DataFrame, vocabulary: DataFrame, n_tokens: int, n_words: int) -> Automaton:
-    """The automaton of the frequent runs of up to three words in the column `text`."""
-    sc = texts.sparkSession.sparkContext
-    least = max(2, -(-n_tokens // MAX_ARCS))
-    frequent = vocabulary.where(F.col("n") >= least).toPandas()
-    words, counts = frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy()
-    order = np.argsort(words)
-    words, counts = words[order], counts[order]
-    alone = np.log10((counts + 1) / (n_tokens + n_words + 1))
-    nothing = np.zeros(0, dtype=np.int64)
-    runs = [(nothing, nothing), (nothing, nothing)]
-    if len(words):
-        known = sc.broadcast(words)
-        for length in (2, 3):
-            kept = sc.broadcast(runs[0][0]) if length == 3 else None
-            found = _count_runs(texts, known, length, kept).where(F.col("n") >= least).toPandas().sort_values("code")
-            runs[length - 2] = found["code"].to_numpy(np.int64), found["n"].to_numpy(np.int64)
-    (pairs, pair_n), (triples, triple_n) = runs
-
-    ones, one_backoff, pair_scores = _level(pairs, pair_n, counts[pairs // MAX_ARCS], alone[pairs % MAX_ARCS])
-    shorter = triples % MAX_ARCS ** 2
-    at = np.minimum(np.searchsorted(pairs, shorter), max(len(pairs) - 1, 0))
-    known_pair = pairs[at] == shorter if len(pairs) else np.zeros(0, dtype=bool)
-    middle, last = shorter // MAX_ARCS, shorter % MAX_ARCS
-    context_backoff = one_backoff[np.minimum(np.searchsorted(ones, middle), max(len(ones) - 1, 0))] if len(ones) else nothing
-    lower = np.where(known_pair, pair_scores[at] if len(pairs) else 0, context_backoff + alone[last])
-    twos, two_backoff, triple_scores = _level(triples, triple_n, pair_n[np.searchsorted(pairs, triples // MAX_ARCS)], lower)
-
-    word_state = np.zeros(max(len(words), 1), dtype=np.int64)
-    word_state[ones] = 1 + np.arange(len(ones))
-    two_state = 1 + len(ones) + np.arange(len(twos))
-
-    def state_after(pair: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(twos, pair), max(len(twos) - 1, 0))
-        return np.where(twos[at] == pair, two_state[at], word_state[pair % MAX_ARCS]) if len(twos) else word_state[pair % MAX_ARCS]
-
-    keys = np.concatenate([word_state[pairs // MAX_ARCS] * MAX_ARCS + pairs % MAX_ARCS,
-                           two_state[np.searchsorted(twos, triples // MAX_ARCS)] * MAX_ARCS + last])
+@dataclass
+class Ngrams:
+    """N-grams by sorted hash: how often each was seen, and the discounted count of all kept n-grams that continue it."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+    continued: np.ndarray
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The count of each n-gram, 0 if it is not in the model, and the weight left for words that do not continue it."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), dtype=np.int64), np.ones(len(hashes))
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        counts = np.where(self.hashes[at] == hashes, self.counts[at], 0)
+        return counts, np.where(counts > 0, np.maximum(1 - self.continued[at] / np.maximum(self.counts[at], 1), 1e-9), 1.0)
+
+
+def _runs(tokens: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the run of `length` tokens at each place, and the places whose run lies within one text."""
+    inside = W.whole_windows(W.Words(tokens, tokens, tokens, offsets), length)
+    return W.window_hashes(tokens, length), np.flatnonzero(inside)
+
+
+def build_automaton(tokens: np.ndarray, offsets: np.ndarray, ngrams: Ngrams, n_tokens: int, n_words: int) -> Automaton:
+    """The part of the automaton that the given texts can reach."""
+    words, first, number = np.unique(tokens, return_index=True, return_inverse=True)
+    count, left = ngrams.find(_runs(tokens, offsets, 1)[0][first])
+    alone = (count + 1) / (n_tokens + n_words + 1)
+    word_state = np.where(left < 1, np.cumsum(left < 1), 0)
+    ones = np.flatnonzero(left < 1)
+
+    hashes, places = _runs(tokens, offsets, 2)
+    pairs, at = np.unique(hashes[places], return_index=True)
+    pair_count, pair_left = ngrams.find(pairs)
+    kept = pair_count > 0
+    pairs, at, pair_count, pair_left = pairs[kept], places[at[kept]], pair_count[kept], pair_left[kept]
+    before, last = number[at], number[at + 1]
+    pair_score = (pair_count - DISCOUNT) / count[before] + left[before] * alone[last]
+    twos = np.flatnonzero(pair_left < 1)
+    after_pair = np.where(pair_left < 1, len(ones) + np.cumsum(pair_left < 1), word_state[last])
+
+    triples, places = _runs(tokens, offsets, 3)
+    triples, at = np.unique(triples[places], return_index=True)
+    triple_count, _ = ngrams.find(triples)
+    at, triple_count = places[at[triple_count > 0]], triple_count[triple_count > 0]
+    # Both pairs of a kept triple are at least as frequent and therefore kept.
+    context, shorter = np.searchsorted(pairs, hashes[at]), np.searchsorted(pairs, hashes[at + 1])
+    triple_score = (triple_count - DISCOUNT) / pair_count[context] + pair_left[context] * pair_score[shorter]
+
+    keys = np.concatenate([word_state[before] * len(words) + last, after_pair[context] * len(words) + number[at + 2]])
     order = np.argsort(keys)
     return Automaton(
-        words, word_state, keys[order], np.concatenate([pair_scores, triple_scores])[order],
-        np.concatenate([state_after(pairs), state_after(shorter)])[order],
-        np.concatenate([[0], np.zeros(len(ones), dtype=np.int64), word_state[twos % MAX_ARCS]]),
-        np.concatenate([[0.0], one_backoff, two_backoff]))
+        words, word_state, keys[order], np.log10(np.concatenate([pair_score, triple_score]))[order],
+        np.concatenate([after_pair, after_pair[shorter]])[order],
+        np.concatenate([np.zeros(1 + len(ones), dtype=np.int64), word_state[last[twos]]]),
+        np.log10(np.concatenate([[1.0], left[ones], pair_left[twos]])))
 
 
-def _chunk_words(chunked: DataFrame) -> DataFrame:
-    """The distinct tokens of each chunk: (chunk, word)."""
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chunks = batch["chunk"].to_numpy()
-            for chunk in np.unique(chunks):
-                text = batch["text"].filter(pa.array(chunks == chunk))
-                for start, stop in W.slices(text, SLICE_BYTES):
-                    words = np.unique(_tokens(text[start:stop])[0])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(words), chunk, dtype=np.int32)), pa.array(words.view(np.int64))], ["chunk", "word"])
+def _ngrams_of(documents: pa.Table, lengths: tuple[int, ...], pairs: np.ndarray | None = None) -> pa.Table:
+    """The distinct n-grams of a chunk: (chunk, gram, context, n), n counting only texts to learn from.
 
-    return chunked.mapInArrow(distinct, "chunk int, word long")
+    The context is the n-gram without its last word, null for single words. If `pairs` is given, triples with
+    a pair that is not in it are left out.
+    """
+    text = documents["text"].combine_chunks()
+    learned = documents["rest"].combine_chunks().field("columns").field("learned").to_numpy(zero_copy_only=False).astype(bool)
+    found = {length: [] for length in lengths}
+    for start, stop in W.slices(text, SLICE_BYTES):
+        tokens, offsets = _tokens(text[start:stop])
+        counts = np.repeat(learned[start:stop], np.diff(offsets))
+        for length in lengths:
+            hashes, places = _runs(tokens, offsets, length)
+            contexts = _runs(tokens, offsets, length - 1)[0] if length > 1 else hashes
+            if pairs is not None:
+                known = W.is_in(contexts, pairs)
+                places = places[known[places] & known[places + 1]]
+            found[length].append((hashes[places], contexts[places], counts[places]))
+    tables = []
+    for length, parts in found.items():
+        hashes, contexts, counts = (np.concatenate(column) for column in zip(*parts))
+        grams, first, of = np.unique(hashes, return_index=True, return_inverse=True)
+        context = pa.array(contexts[first].view(np.int64)) if length > 1 else pa.nulls(len(grams), pa.int64())
+        tables.append(pa.table({
+            "chunk": pa.array(np.full(len(grams), documents["chunk"][0].as_py(), dtype=np.int32)), "gram": grams.view(np.int64),
+            "context": context, "n": np.bincount(of, counts, minlength=len(grams)).astype(np.int64)}))
+    return pa.concat_tables(tables)
+
+
+def _kept_ngrams(found: DataFrame) -> DataFrame:
+    """The n-grams of the model among those of all chunks, with their total n; `first` marks one row of each."""
+    everywhere = Window.partitionBy("gram")
+    total = F.sum("n").over(everywhere)
+    return found.select("chunk", "gram", "context", total.alias("n"), (F.min("chunk").over(everywhere) == F.col("chunk")).alias("first")).where(
+        F.col("n") >= F.when(F.col("context").isNull(), 1).otherwise(LEAST_COUNT))
+
+
+def ngrams_by_chunk(chunked: DataFrame, store: str) -> tuple[DataFrame, int, int]:
+    """For each chunk the n-grams of the model that occur in it, (chunk, gram, n, continued); all tokens and distinct words.
+
+    `chunked` has the column `learned`. A triple is frequent only if both of its pairs are, so triples are counted after pairs,
+    which spares most of them. `store` is an unused shared folder.
+    """
+    read = chunked.sparkSession.read
+    schema = "chunk int, gram long, context long, n long"
+    _kept_ngrams(chunked.groupBy("chunk").applyInArrow(lambda docs: _ngrams_of(docs, (1, 2)), schema)).write.parquet(f"{store}/short")
+    short = read.parquet(f"{store}/short")
+
+    def triples(documents: pa.Table, pairs: pa.Table) -> pa.Table:
+        return _ngrams_of(documents, (3,), np.sort(pairs["gram"].to_numpy().view(np.uint64)))
+
+    pairs = short.where("context is not null").select("chunk", "gram")
+    _kept_ngrams(chunked.groupBy("chunk").cogroup(pairs.groupBy("chunk")).applyInArrow(triples, schema)).write.parquet(f"{store}/long")
+    kept = short.unionByName(read.parquet(f"{store}/long"))
+    continued = kept.where("first and context is not null").groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("continued"))
+    n_tokens, n_words = short.where("first and context is null").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    looked_up = kept.select("chunk", "gram", "n").join(continued.withColumnRenamed("context", "gram"), "gram", "left")
+    return looked_up.select("chunk", "gram", "n", F.coalesce("continued", F.lit(0.0)).alias("continued")), n_tokens, n_words
+
+
+def ngrams_from(rows: pa.Table) -> Ngrams:
+    """The n-grams of one chunk as sorted arrays."""
+    hashes = rows["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return Ngrams(hashes[order], rows["n"].to_numpy()[order], rows["continued"].to_numpy()[order])
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -210,34 +230,25 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     empty one: its end alone.
     """
     store = fresh_dir(docs.sparkSession, "language-model")
-    learned = docs.where(learn)
-    count_words(learned).write.parquet(f"{store}/vocabulary")
-    vocabulary = docs.sparkSession.read.parquet(f"{store}/vocabulary")
-    n_tokens, n_words = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    automaton = docs.sparkSession.sparkContext.broadcast(fit_automaton(learned, vocabulary, n_tokens, n_words))
-
-    def score(documents: pa.Table, counted: pa.Table) -> pa.Table:
-        words = counted["word"].to_numpy().view(np.uint64)
-        order = np.argsort(words)
-        words, counts = words[order], counted["n"].to_numpy()[order]
+    chunked = in_chunks(docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learned")))
+    found, n_tokens, n_words = ngrams_by_chunk(chunked, store)
+
+    def score(documents: pa.Table, rows: pa.Table) -> pa.Table:
+        ngrams = ngrams_from(rows)
         text = documents["text"].combine_chunks()
         columns = []
         for start, stop in W.slices(text, SLICE_BYTES):
             tokens, offsets = _tokens(text[start:stop])
-            seen = np.zeros(len(tokens), dtype=np.int64)
-            if len(words):
-                at = np.minimum(np.searchsorted(words, tokens), len(words) - 1)
-                seen = np.where(words[at] == tokens, counts[at], 0)
+            seen, _ = ngrams.find(_runs(tokens, offsets, 1)[0])
             alone = np.log10((seen + 1) / (n_tokens + n_words + 1))
+            automaton = build_automaton(tokens, offsets, ngrams, n_tokens, n_words)
             columns.append([np.diff(offsets), W.sums_per_text(seen > 0, offsets), W.sums_per_text(alone, offsets),
-                            automaton.value.score(tokens, offsets, alone)])
+                            automaton.score(tokens, offsets, alone)])
         tokens, known, base, full = (np.concatenate(column) for column in zip(*columns)) if columns else [np.zeros(0)] * 4
         return pa.table({"doc_id": documents["doc_id"], "n_tokens": tokens.astype(np.int64), "n_known": known.astype(np.int64),
                          "train_tokens": np.full(len(tokens), n_tokens, dtype=np.int64), "base_score": base, "score": full})
 
-    chunked = in_chunks(docs.select("doc_id", "text"))
-    counted = _chunk_words(chunked).join(vocabulary, "word").select("chunk", "word", "n")
-    return chunked.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(
+    return chunked.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
