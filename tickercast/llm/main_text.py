@@ -9,7 +9,7 @@ is the minimum cut, found by maximum flow, so that a short line between paragrap
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import defaultdict, deque
 from html import unescape
 
 import pyarrow as pa
@@ -37,6 +37,15 @@ BOILERPLATE_NAMES = frozenset(
     "footer masthead comment comments disqus cookie cookies consent notice popup modal newsletter subscribe share sharing "
     "social related recommended widget login pagination pager copyright complementary contentinfo search".split())
 
+# Elements whose end tag may be left out: which open elements a start tag closes, and inside which element they must lie.
+_SECTIONS = ("ul ol menu dl table td th caption article aside section nav main header footer form fieldset blockquote figure details "
+             "select button dialog").split()
+CLOSES = {
+    "li": (["li"], _SECTIONS), "dt": (["dt", "dd"], _SECTIONS), "dd": (["dt", "dd"], _SECTIONS),
+    "option": (["option"], ["select", "datalist", "optgroup"]), "optgroup": (["option", "optgroup"], ["select"]),
+    "td": (["td", "th"], ["table", "tr"]), "th": (["td", "th"], ["table", "tr"]), "tr": (["tr"], ["table"]),
+}
+
 IN_ARTICLE, IN_BOILERPLATE = 4.0, -10.0
 NEIGHBOUR, SAME_PARENT = 0.5, 1.0
 
@@ -46,6 +55,8 @@ def text_blocks(html: str) -> list[tuple[str, float, int]]:
     blocks, parts, linked = [], [], 0
     # Open elements: name, number, value of its surroundings, whether it lies in an article.
     stack = [("", 0, 0.0, False)]
+    # Where the open elements of each name are in the stack.
+    places: dict[str, list[int]] = defaultdict(list)
     opened = links = at = 0
 
     def close_block() -> None:
@@ -64,6 +75,13 @@ def text_blocks(html: str) -> list[tuple[str, float, int]]:
             parts.append(unescape(text) if "&" in text else text)
             linked += len(text.strip()) if links else 0
 
+    def last(names: list[str]) -> int:
+        return max((places[name][-1] for name in names if places[name]), default=0)
+
+    def close(depth: int) -> None:
+        while depth and len(stack) > depth:
+            places[stack.pop()[0]].pop()
+
     for tag in MARKUP.finditer(html):
         add(html[at:tag.start()])
         at = tag.end()
@@ -75,12 +93,14 @@ def text_blocks(html: str) -> list[tuple[str, float, int]]:
         if name not in INLINE:
             close_block()
         if tag[2]:
-            depth = next((i for i in range(len(stack) - 1, max(len(stack) - 200, 0), -1) if stack[i][0] == name), 0)
-            if depth:
-                del stack[depth:]
+            close(last([name]))
         elif name not in EMPTY and name not in INLINE:
             if name == "p" and stack[-1][0] == "p":
-                stack.pop()
+                close(len(stack) - 1)
+            if name in CLOSES:
+                closed, around = CLOSES[name]
+                while last(closed) > last(around):
+                    close(last(closed))
             _, _, value, inside = stack[-1]
             words = {w for found in NAMES.findall(tag[4]) for w in re.split("[^a-z]+", "".join(found).lower())} if tag[4] else ()
             if name in BOILERPLATE or not BOILERPLATE_NAMES.isdisjoint(words) or (
@@ -89,6 +109,7 @@ def text_blocks(html: str) -> list[tuple[str, float, int]]:
             elif name in ARTICLE and value >= 0:
                 value, inside = IN_ARTICLE, True
             opened += 1
+            places[name].append(len(stack))
             stack.append((name, opened, value, inside))
     add(html[at:])
     close_block()
