@@ -28,7 +28,8 @@ NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-ARTICLE = frozenset(["article", "main"])
+# Elements of main text, the innermost kind with the highest level.
+ARTICLE = {"main": 1, "article": 2}
 BOILERPLATE = frozenset("nav footer aside form menu dialog button select label".split())
 # Elements that hold one block each; its neighbours are those of the element around them.
 SINGLE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre td th".split())
@@ -37,6 +38,10 @@ BOILERPLATE_NAMES = frozenset(
     "footer masthead comment comments disqus cookie cookies consent notice popup modal newsletter subscribe share sharing "
     "social related recommended widget login pagination pager copyright complementary contentinfo search".split())
 
+# Boilerplate that has articles of its own, such as comments and teasers. Other names also mark wrappers of the whole page.
+NO_ARTICLE = frozenset("nav footer aside menu dialog".split())
+NO_ARTICLE_NAMES = frozenset("comment comments disqus related recommended".split())
+
 # Elements whose end tag may be left out: which open elements a start tag closes, and inside which element they must lie.
 _SECTIONS = ("ul ol menu dl table td th caption article aside section nav main header footer form fieldset blockquote figure details "
              "select button dialog").split()
@@ -53,8 +58,8 @@ NEIGHBOUR, SAME_PARENT = 0.5, 1.0
 def text_blocks(html: str) -> list[tuple[str, float, int]]:
     """The text blocks of a page in order: text, how much it looks like content, and its parent element."""
     blocks, parts, linked = [], [], 0
-    # Open elements: name, number, value of its surroundings, whether it lies in an article.
-    stack = [("", 0, 0.0, False)]
+    # Open elements: name, number, value of its surroundings, level of the article around it, whether articles count there.
+    stack = [("", 0, 0.0, 0, True)]
     # Where the open elements of each name are in the stack.
     places: dict[str, list[int]] = defaultdict(list)
     opened = links = at = 0
@@ -101,16 +106,20 @@ def text_blocks(html: str) -> list[tuple[str, float, int]]:
                 closed, around = CLOSES[name]
                 while last(closed) > last(around):
                     close(last(closed))
-            _, _, value, inside = stack[-1]
+            _, _, value, inside, open_to_articles = stack[-1]
             words = {w for found in NAMES.findall(tag[4]) for w in re.split("[^a-z]+", "".join(found).lower())} if tag[4] else ()
+            if name in ("html", "body", "main") or (name == "article" and inside < ARTICLE[name]):
+                # Their names describe the page or the topic.
+                words = ()
             if name in BOILERPLATE or not BOILERPLATE_NAMES.isdisjoint(words) or (
                     not inside and (name == "header" or "header" in words)):
                 value = IN_BOILERPLATE
-            elif name in ARTICLE and value >= 0:
-                value, inside = IN_ARTICLE, True
+                open_to_articles = open_to_articles and name not in NO_ARTICLE and NO_ARTICLE_NAMES.isdisjoint(words)
+            elif name in ARTICLE and (value >= 0 or (open_to_articles and inside < ARTICLE[name])):
+                value, inside = IN_ARTICLE, max(inside, ARTICLE[name])
             opened += 1
             places[name].append(len(stack))
-            stack.append((name, opened, value, inside))
+            stack.append((name, opened, value, inside, open_to_articles))
     add(html[at:])
     close_block()
     return blocks
