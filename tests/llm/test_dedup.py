@@ -76,12 +76,13 @@ def test_simhash_is_the_majority_of_each_bit(spark):
         assert found[row["id"]] % (1 << 64) == bits
 
 
-def test_word_signs_turn_word_edits_into_character_edits(spark):
-    texts = [("the quick brown fox jumps", "the brown fox leaps"), ("", "one two"), ("é ü", "é ü")]
-    pairs = spark.createDataFrame(texts, "a string, b string")
-    signs = [lines.word_signs(lines.line_words(name)) for name in "ab"]
-    found = pairs.select(F.levenshtein(*signs).alias("edits"), F.length(signs[0]).alias("n")).collect()
-    assert [tuple(row) for row in found] == [(2, 5), (2, 0), (0, 2)]
+def test_short_lines_are_compared_in_characters(spark):
+    # Each pair differs in one word: by one letter, or by most of the line.
+    texts = ["red foxes jump over lazy dogs", "red foxes jump over lazy dogz", "a b c d e f g", "a b c d e f incomprehensible"]
+    docs = _docs(spark, enumerate(texts))
+    nodes = docs.select(F.col("doc_id").alias("node"), F.struct("doc_id", F.xxhash64("text").alias("text_key"), F.lit(0).alias("line")).alias("first"))
+    pairs = spark.createDataFrame([(0, 1), (2, 3)], "a long, b long")
+    assert [tuple(row) for row in lines._confirmed(pairs, nodes, docs).collect()] == [(0, 1)]
 
 
 def test_leaks_are_found_with_few_edits_and_in_other_case(spark):
