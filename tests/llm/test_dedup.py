@@ -94,3 +94,9 @@ def test_leaks_are_found_with_few_edits_and_in_other_case(spark):
     rows = {r["doc_id"]: [leak["item_id"] for leak in r["leaks"]]
             for r in decontamination.mark_leaks(_docs(spark, texts), benchmark).collect()}
     assert rows == {1: [1], 2: [], 3: [1], 4: [], 5: [], 6: []}
+
+
+def test_of_repeated_rows_one_stays(spark):
+    texts = [(1, "one two three four five six"), (1, "one two three four five six"), (2, "seven eight"), (3, None), (3, None), (None, "ten"), (None, "ten")]
+    rows = near_duplicates.drop_near_duplicates(_docs(spark, texts)).collect()
+    assert sorted(str(row["doc_id"]) for row in rows) == ["1", "2", "3", "None"]

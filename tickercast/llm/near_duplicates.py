@@ -188,13 +188,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that are kept, one of each group; all their columns stay as they are."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id", "text_key").distinct()
+    """The documents that are kept, one of each group; all their columns stay as they are.
+
+    Rows equal in doc_id and text are one document, of which one row stays.
+    """
+    kept = near_duplicate_groups(docs).where("kept").groupBy("doc_id", "text_key").agg(F.count("*").alias("copies")).checkpoint()
     rows = docs.select(whole_row(docs).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
-    return (
-        rows.join(kept, F.col("id").eqNullSafe(kept["doc_id"]) & (F.col("key") == kept["text_key"]), "left_semi")
-        .select(*fields_of("row", docs.columns))
-    )
+
+    def among(wanted: DataFrame) -> DataFrame:
+        return rows.join(wanted, F.col("id").eqNullSafe(wanted["doc_id"]) & (F.col("key") == wanted["text_key"]), "left_semi")
+
+    found, repeated = among(kept.where("copies = 1")), kept.where("copies > 1")
+    if not repeated.isEmpty():
+        # Only texts of repeated rows are shuffled to drop the copies.
+        found = found.unionByName(among(repeated).dropDuplicates(["id", "key"]))
+    return found.select(*fields_of("row", docs.columns))
 
 
 def near_duplicate_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
