@@ -96,6 +96,14 @@ def test_leaks_are_found_with_few_edits_and_in_other_case(spark):
     assert rows == {1: [1], 2: [], 3: [1], 4: [], 5: [], 6: []}
 
 
+def test_quotes_from_the_middle_of_a_benchmark_text_are_found(spark):
+    item = " ".join(_words(9, 60))[:233]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    texts = [(start, f"before {item[start:start + 125]} after") for start in range(0, 109, 9)] + [(500, item[40:185])]
+    rows = decontamination.mark_leaks(_docs(spark, texts), benchmark).collect()
+    assert all([leak["item_id"] for leak in row["leaks"]] == [1] for row in rows)
+
+
 def test_of_repeated_rows_one_stays(spark):
     texts = [(1, "one two three four five six"), (1, "one two three four five six"), (2, "seven eight"), (3, None), (3, None), (None, "ten"), (None, "ten")]
     rows = near_duplicates.drop_near_duplicates(_docs(spark, texts)).collect()

@@ -1,6 +1,7 @@
 """Find benchmark passages in documents, allowing for a few edits.
 
-Benchmark texts are cut into pieces of 100 characters. Two strings that differ by at most k edits share
+Benchmark texts are cut into pieces of 100 characters that start every 25 characters, so a quote of 124
+characters from anywhere in a text holds a whole piece. Two strings that differ by at most k edits share
 at least n - k * q of the n runs of q characters (q-grams) of either one, on neighbouring diagonals: the
 difference between the places of a q-gram in text and piece moves by at most k. Shared q-grams are
 therefore counted in overlapping bands of diagonals, and only regions that reach the bound are aligned.
@@ -26,8 +27,9 @@ from tickercast.session import prepare
 
 Q = 10
 PIECE = 100
+STEP = 25
 MAX_EDIT_RATE = 0.06
-BLOCK_CHARACTERS = 8 << 20
+BLOCK_CHARACTERS = 2 << 20
 SLICE_BYTES = 2 << 20
 FILTER_BITS = 22
 LEAKS = "array<struct<item_id:long,start:int,end:int,edits:int>>"
@@ -63,15 +65,15 @@ class Pieces:
 def index_pieces(items: list[tuple[int, str]]) -> Pieces:
     """Cut benchmark texts into pieces and index them.
 
-    The last piece of a text ends with it and may overlap the one before. Texts of fewer than Q
+    Pieces overlap, and the last one ends with its text. Texts of fewer than Q
     characters have no q-gram and match nothing.
     """
     ids, texts = [], []
     for item, text in items:
         characters, _ = _characters(W.text_bytes(pa.array([text.strip()])))
-        for start in range(0, len(characters), PIECE):
-            start = max(0, min(start, len(characters) - PIECE))
-            if len(characters) >= Q:
+        if len(characters) >= Q:
+            last = max(0, len(characters) - PIECE)
+            for start in [*range(0, last, STEP), last]:
                 ids.append(item)
                 texts.append(characters[start:start + PIECE])
     n = np.array([len(t) - Q + 1 for t in texts], dtype=np.int64)
