@@ -27,7 +27,7 @@ from tickercast.session import fresh_dir, prepare
 LEAST_COUNT = 2
 DISCOUNT = 0.75
 END = np.uint64(0x5851F42D4C957F2D)
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def _tokens(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -185,11 +185,30 @@ def _ngrams_of(documents: pa.Table, lengths: tuple[int, ...], pairs: np.ndarray
 
 
 def _kept_ngrams(found: DataFrame) -> DataFrame:
-    """The n-grams of the model among those of all chunks, with their total n; `first` marks one row of each."""
+    """The n-grams of the model among those of all chunks, with their total n.
+
+    `first` marks one row of each n-gram, the only one with its context; `single` marks single words.
+    """
     everywhere = Window.partitionBy("gram")
     total = F.sum("n").over(everywhere)
-    return found.select("chunk", "gram", "context", total.alias("n"), (F.min("chunk").over(everywhere) == F.col("chunk")).alias("first")).where(
-        F.col("n") >= F.when(F.col("context").isNull(), 1).otherwise(LEAST_COUNT))
+    summed = found.select("chunk", "gram", "context", F.col("context").isNull().alias("single"), total.alias("n"),
+                          (F.min("chunk").over(everywhere) == F.col("chunk")).alias("first"))
+    return summed.where(F.col("n") >= F.when(F.col("single"), 1).otherwise(LEAST_COUNT)).withColumn("context", F.when(F.col("first"), F.col("context")))
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """The rows, written to an unused path.
+
+    Their shuffle files are larger than the corpus, so they are released at once and not when Spark next collects garbage.
+    """
+    conf, setting = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        conf.set(setting, before)
+    return rows.sparkSession.read.parquet(path)
 
 
 def ngrams_by_chunk(chunked: DataFrame, store: str) -> tuple[DataFrame, int, int]:
@@ -198,19 +217,17 @@ def ngrams_by_chunk(chunked: DataFrame, store: str) -> tuple[DataFrame, int, int
     `chunked` has the column `learned`. A triple is frequent only if both of its pairs are, so triples are counted after pairs,
     which spares most of them. `store` is an unused shared folder.
     """
-    read = chunked.sparkSession.read
     schema = "chunk int, gram long, context long, n long"
-    _kept_ngrams(chunked.groupBy("chunk").applyInArrow(lambda docs: _ngrams_of(docs, (1, 2)), schema)).write.parquet(f"{store}/short")
-    short = read.parquet(f"{store}/short")
+    short = _stored(_kept_ngrams(chunked.groupBy("chunk").applyInArrow(lambda docs: _ngrams_of(docs, (1, 2)), schema)), f"{store}/short")
 
     def triples(documents: pa.Table, pairs: pa.Table) -> pa.Table:
         return _ngrams_of(documents, (3,), np.sort(pairs["gram"].to_numpy().view(np.uint64)))
 
-    pairs = short.where("context is not null").select("chunk", "gram")
-    _kept_ngrams(chunked.groupBy("chunk").cogroup(pairs.groupBy("chunk")).applyInArrow(triples, schema)).write.parquet(f"{store}/long")
-    kept = short.unionByName(read.parquet(f"{store}/long"))
-    continued = kept.where("first and context is not null").groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("continued"))
-    n_tokens, n_words = short.where("first and context is null").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    pairs = short.where("not single").select("chunk", "gram")
+    long = _stored(_kept_ngrams(chunked.groupBy("chunk").cogroup(pairs.groupBy("chunk")).applyInArrow(triples, schema)), f"{store}/long")
+    kept = short.unionByName(long)
+    continued = kept.where("context is not null").groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("continued"))
+    n_tokens, n_words = short.where("first and single").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     looked_up = kept.select("chunk", "gram", "n").join(continued.withColumnRenamed("context", "gram"), "gram", "left")
     return looked_up.select("chunk", "gram", "n", F.coalesce("continued", F.lit(0.0)).alias("continued")), n_tokens, n_words
 
