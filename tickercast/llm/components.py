@@ -39,6 +39,25 @@ def connected_components(links: DataFrame) -> DataFrame:
                 roots.withColumn("component", F.col("node")))
 
 
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """(bucket, node, company) of the buckets that several nodes share; `company` is their number. `nodes` has (node, buckets)."""
+    # Both uses of the members read one shuffle.
+    members = nodes.select(F.explode(F.array_distinct("buckets")).alias("bucket"), "node").repartition("bucket")
+    return members.join(members.groupBy("bucket").agg(F.count("node").alias("company")).where("company > 1"), "bucket")
+
+
+def centre_pairs(buckets: DataFrame) -> DataFrame:
+    """A pair (a, b) of each node in shared buckets with one centre; centres have none with themselves.
+
+    The centre is, of the nodes that share a bucket with it, the one with the most company in its own buckets. In a
+    group of copies that is the text closest to what they have in common.
+    """
+    popular = buckets.groupBy("node").agg(F.struct((-F.sum("company")).alias("rank"), F.first("node").alias("centre")).alias("self"))
+    first = buckets.join(popular, "node").groupBy("bucket").agg(F.min("self").alias("first"))
+    centres = buckets.join(first, "bucket").groupBy("node").agg(F.min("first")["centre"].alias("centre"))
+    return centres.where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+
+
 def group_similar(nodes: DataFrame, near: Callable[[Column, Column], Column],
                   confirm: Callable[[DataFrame], DataFrame], store: str) -> DataFrame:
     """Components (node, component) of the nodes that share a bucket and are similar; others are left out.
@@ -47,25 +66,17 @@ def group_similar(nodes: DataFrame, near: Callable[[Column, Column], Column],
     marks whether a pair is worth comparing, and `confirm` returns the pairs (a, b) that are truly linked.
 
     All pairs of a bucket would grow with the square of a group of copies. So each node is first compared with one
-    centre: of the nodes that share a bucket with it, the one with the most company in its own buckets. In a group of
-    copies that is the text closest to what they have in common. Then nodes that share a bucket but lie in different
-    components so far are compared pair by pair, which finds every link that the centres missed. `store` is an unused
-    shared folder.
+    centre. Then nodes that share a bucket but lie in different components so far are compared pair by pair, which
+    finds every link that the centres missed. `store` is an unused shared folder.
     """
     spark = nodes.sparkSession
-    members = nodes.select(F.explode(F.array_distinct("buckets")).alias("bucket"), "node")
     marks = nodes.select("node", "mark")
-    shared = members.groupBy("bucket").agg(F.count("node").alias("company")).where("company > 1")
-    members.join(shared, "bucket").write.parquet(f"{store}/buckets")
+    shared_buckets(nodes).write.parquet(f"{store}/buckets")
     buckets = spark.read.parquet(f"{store}/buckets")
-    popular = buckets.groupBy("node").agg(F.struct((-F.sum("company")).alias("rank"), F.first("node").alias("centre")).alias("self"))
-    first = buckets.join(popular, "node").groupBy("bucket").agg(F.min("self").alias("first"))
-    near_centres = buckets.join(first, "bucket").groupBy("node").agg(F.min("first")["centre"].alias("centre"))
 
     left, right = (marks.select(F.col("node").alias(name), F.col("mark").alias(f"mark_{name}")) for name in "ab")
     compared = (
-        near_centres.where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-        .join(left, "a").join(right, "b").where(near(F.col("mark_a"), F.col("mark_b"))).select("a", "b").checkpoint()
+        centre_pairs(buckets).join(left, "a").join(right, "b").where(near(F.col("mark_a"), F.col("mark_b"))).select("a", "b").checkpoint()
     )
     links = confirm(compared).checkpoint()
     components = connected_components(links)
