@@ -110,11 +110,14 @@ def _listed(spans: Column) -> Column:
         ":", F.element_at(names, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _count_of_kind(spans: Column, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
 def secret_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the number of strong spans by kind, a digest of them, and all reported spans."""
     found = scan_secrets(documents(prepare(spark), tables_dir))
     strong = F.filter("secrets", lambda s: s["kind"] < N_STRONG)
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}")
-              for k in range(N_STRONG)]
+    counts = [_count_of_kind(F.col("secrets"), kind).alias(f"n_{KINDS[kind]}") for kind in range(N_STRONG)]
     return found.select("doc_id", *counts, F.sha2(_listed(strong), 256).alias("base_sha256"),
                         _listed(F.col("secrets")).alias("spans"))
