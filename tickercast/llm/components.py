@@ -46,15 +46,18 @@ def shared_buckets(nodes: DataFrame) -> DataFrame:
     return members.join(members.groupBy("bucket").agg(F.count("node").alias("company")).where("company > 1"), "bucket")
 
 
-def centre_pairs(buckets: DataFrame) -> DataFrame:
-    """A pair (a, b) of each node in shared buckets with one centre; centres have none with themselves.
+def nearest_centres(buckets: DataFrame) -> DataFrame:
+    """(node, centre): of the nodes that share a bucket with a node, itself included, the one with the most company.
 
-    The centre is, of the nodes that share a bucket with it, the one with the most company in its own buckets. In a
-    group of copies that is the text closest to what they have in common.
+    In a group of copies that is the text closest to what they have in common.
     """
     popular = buckets.groupBy("node").agg(F.struct((-F.sum("company")).alias("rank"), F.first("node").alias("centre")).alias("self"))
     first = buckets.join(popular, "node").groupBy("bucket").agg(F.min("self").alias("first"))
-    centres = buckets.join(first, "bucket").groupBy("node").agg(F.min("first")["centre"].alias("centre"))
+    return buckets.join(first, "bucket").groupBy("node").agg(F.min("first")["centre"].alias("centre"))
+
+
+def centre_pairs(centres: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes with their centres; a node that is its own centre has none."""
     return centres.where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
@@ -76,7 +79,7 @@ def group_similar(nodes: DataFrame, near: Callable[[Column, Column], Column],
 
     left, right = (marks.select(F.col("node").alias(name), F.col("mark").alias(f"mark_{name}")) for name in "ab")
     compared = (
-        centre_pairs(buckets).join(left, "a").join(right, "b").where(near(F.col("mark_a"), F.col("mark_b"))).select("a", "b").checkpoint()
+        centre_pairs(nearest_centres(buckets)).join(left, "a").join(right, "b").where(near(F.col("mark_a"), F.col("mark_b"))).select("a", "b").checkpoint()
     )
     links = confirm(compared).checkpoint()
     components = connected_components(links)

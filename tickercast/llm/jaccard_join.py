@@ -2,17 +2,18 @@
 
 Documents are compared as sets of four-word shingles and linked if these share at least 85 % of their union. Hashing
 shingles into groups turns a set into a point: its count in each group. Two sets cannot share more than the summed
-minima of their counts, so points tell which pairs need no look at the texts. The points are indexed in three levels:
+minima of their counts, so points tell which pairs need no look at the texts. The points are indexed in two levels:
 
-1. Buckets. Sets that are linked differ in a limited number of shingles, and so in as many groups at most. With more
-   groups than that, some group holds the same shingles in both. The first groups of a set, one more than may differ,
-   are its bucket keys; linked sets always share one. A key covers several shingles at once, so buckets stay small.
-2. Pages of a bucket, each with the corner of a box around its points. Two pages whose corners allow too little
-   overlap are not compared.
-3. Points of two pages, compared all at once. Pairs that their counts allow are confirmed on the sets.
+1. Pages. Points that share a centre are packed together, each point once. Each page has the corner of a box around
+   its points; two pages whose corners allow too little overlap are not compared.
+2. Points of two pages, compared all at once. Pairs that their counts allow are confirmed on the sets.
+
+Which pages to compare follows from buckets. Sets that are linked differ in a limited number of shingles, and so in as
+many groups at most. With more groups than that, some group holds the same shingles in both. The first groups of a
+set, one more than may differ, are its bucket keys; linked sets always share one, so only pages that share a bucket matter.
 
 Groups of copies would have as many pairs as the square of their size. So every set is first linked with one centre,
-and pages are only made of buckets that still hold several components, for pairs across them.
+and pages are only made of sets whose buckets still hold several components, for pairs across them.
 """
 
 from __future__ import annotations
@@ -25,9 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickercast.llm import words as W
-from tickercast.llm.components import centre_pairs, connected_components, shared_buckets
+from tickercast.llm.components import centre_pairs, connected_components, nearest_centres, shared_buckets
 from tickercast.llm.frames import broadcast_if_small, documents
-from tickercast.operators.ranking import row_numbers
 from tickercast.session import fresh_dir, prepare
 
 SHINGLE = 4
@@ -38,7 +38,7 @@ SLICE_BYTES = 2 << 20
 LEAST_GROUPS, GROUP_SIZE = 8, 4
 # Points have one count for each value of 16 hash bits; corners add them up to fewer.
 CORNER = 256
-PAGE_POINTS, PAGE_SHINGLES = 64, 1 << 16
+PAGE_POINTS, PAGE_BYTES = 64, 1 << 19
 
 
 def shingle_sets(texts: W.TextBytes) -> tuple[np.ndarray, np.ndarray]:
@@ -75,28 +75,29 @@ def n_groups(sizes: np.ndarray) -> np.ndarray:
 
 
 def _keys(shingles: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(set, key) of the first groups of each set that hold shingles, one more than may differ in linked sets.
+    """(set, key) of the fullest groups of each set, one more than may differ in linked sets.
 
-    A set with too few of those is keyed by all its groups, also the empty ones. If two linked sets share no group
-    with shingles, both are such sets.
+    A group has the same place in this order in every set that holds the same shingles in it. So two linked sets share
+    one of these groups. A set with too few groups that hold shingles is keyed by all its groups, also the empty ones;
+    if two linked sets share only those, both are such sets.
     """
-    owner = np.repeat(np.arange(len(sizes)), sizes)
     mixed = W.mix(shingles + np.uint64(3))
     first = np.concatenate([[0], np.cumsum(groups)])
-    place = first[owner] + (mixed >> np.uint64(20)).astype(np.int64) % groups[owner]
+    owner = np.repeat(np.arange(len(sizes)), groups)
+    of_shingle = np.repeat(np.arange(len(sizes)), sizes)
+    place = first[of_shingle] + (mixed >> np.uint64(20)).astype(np.int64) % groups[of_shingle]
     order = np.argsort(place, kind="stable")
-    place, starts = np.unique(place[order], return_index=True)
-    held = np.add.reduceat(mixed[order], starts) if len(starts) else mixed
-    owner = np.searchsorted(first, place, side="right") - 1
-    before = np.searchsorted(owner, np.arange(len(sizes) + 1))
+    held, starts, counts = np.unique(place[order], return_index=True, return_counts=True)
+    content, fullness = np.zeros(first[-1], dtype=np.uint64), np.zeros(first[-1], dtype=np.int64)
+    if len(held):
+        content[held], fullness[held] = np.add.reduceat(mixed[order], starts), counts
+    keys = W.mix(W.mix(content + groups[owner].astype(np.uint64)) + (np.arange(first[-1]) - first[owner]).astype(np.uint64))
+    ranked = np.lexsort((keys, -fullness, owner))
     wanted = most_different(sizes) + 1
-    few = np.flatnonzero((np.diff(before) < wanted) & (sizes > 0))
-    content = np.zeros(first[-1], dtype=np.uint64)
-    content[place] = held
-    chosen = [place[np.arange(len(place)) - before[owner] < wanted[owner]], *(np.arange(first[i], first[i + 1]) for i in few)]
-    chosen = np.unique(np.concatenate(chosen))
-    owner = np.searchsorted(first, chosen, side="right") - 1
-    return owner, W.mix(W.mix(content[chosen] + groups[owner].astype(np.uint64)) + (chosen - first[owner]).astype(np.uint64))
+    few = np.add.reduceat(fullness > 0, first[:-1]) < wanted if len(sizes) else wanted
+    rank = np.arange(first[-1]) - first[owner]
+    chosen = ranked[(sizes[owner] > 0) & ((rank < wanted[owner]) | few[owner])]
+    return owner[chosen], keys[chosen]
 
 
 def _sketch(texts: W.TextBytes) -> pa.StructArray:
@@ -203,34 +204,33 @@ def _pairs_of_pages(left: pa.Array, right: pa.Array) -> pa.Array:
                     pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
 
-def _pages(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Buckets cut into pages of limited size: (bucket, page, points). `members` has (bucket, node, component, company)."""
-    sized = members.join(sets.select("node", "point"), "node")
-    # All sets of a bucket have about the same size, so the largest one tells how many fit on a page.
-    room = sized.groupBy("bucket").agg(F.greatest(F.lit(1), F.least(F.lit(PAGE_POINTS), F.floor(
-        2 * PAGE_SHINGLES / F.max(F.octet_length("point"))))).alias("room"))
-    sized = members.join(room, "bucket")
-    small = sized.where("company <= room").withColumn("page", F.lit(0).cast("long"))
-    large = row_numbers(sized.where("company > room"), ["bucket"], [F.col("node")]).withColumn(
-        "page", F.floor((F.col("row_number") - 1) / F.col("room"))).drop("row_number")
-    return small.unionByName(large).join(sets.select("node", "point"), "node").groupBy("bucket", "page").agg(
-        F.collect_list(F.struct("node", "component", "point")).alias("points"))
+def _pack(nodes: DataFrame, centres: DataFrame, sets: DataFrame) -> DataFrame:
+    """Nodes dealt into pages of limited size, together with others of their centre: (page, node, component)."""
+    sized = nodes.join(centres, "node").join(sets.select("node", F.octet_length("shingles").alias("bytes")), "node")
+    slots = sized.groupBy("centre").agg(F.greatest(
+        F.ceil(F.count("node") / PAGE_POINTS), F.ceil(F.sum("bytes") / PAGE_BYTES)).alias("slots"))
+    slot = F.pmod(F.xxhash64("node"), F.col("slots"))
+    return sized.join(slots, "centre").select(F.xxhash64("centre", slot).alias("page"), "node", "component")
 
 
-def _links_across(buckets: DataFrame, components: DataFrame, sets: DataFrame, store: str) -> DataFrame:
+def _links_across(buckets: DataFrame, centres: DataFrame, components: DataFrame, sets: DataFrame, store: str) -> DataFrame:
     """The links (a, b) between nodes that share a bucket but lie in different components so far."""
     spark = buckets.sparkSession
     placed = buckets.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    divided = placed.groupBy("bucket").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("node").alias("company"),
-        F.bit_xor(F.xxhash64("node")).alias("members"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("check")).where("low != high")
-    # Buckets with the same members are compared once.
-    distinct = divided.groupBy("company", "members", "check").agg(F.min("bucket").alias("bucket")).select("bucket", "company")
-    _pages(placed.join(distinct, "bucket").checkpoint(), sets).write.parquet(f"{store}/pages")
-    left = spark.read.parquet(f"{store}/pages")
-    right = left.select("bucket", F.col("page").alias("other"), F.col("points").alias("others"))
+    divided = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    members = placed.join(divided.select("bucket"), "bucket").checkpoint()
+    packed = _pack(members.select("node", "component").distinct(), centres, sets).checkpoint()
+    (packed.join(sets.select("node", "point"), "node").groupBy("page")
+     .agg(F.collect_list(F.struct("node", "component", "point")).alias("points")).write.parquet(f"{store}/pages"))
+    pages = spark.read.parquet(f"{store}/pages")
+
+    # Buckets that lie on the same pages ask for the same comparisons.
+    touched = members.join(packed.select("node", "page"), "node").groupBy("bucket").agg(
+        F.sort_array(F.collect_set("page")).alias("pages")).select("pages").distinct()
+    wanted = touched.select("pages", F.explode("pages").alias("page")).select("page", F.explode("pages").alias("other")).where("page <= other").distinct()
+    others = pages.select(F.col("page").alias("other"), F.col("points").alias("others"))
     pairs = (
-        left.join(right, "bucket").where("page <= other")
+        wanted.join(pages, "page").join(others, "other")
         .select(F.inline(F.arrow_udf(_pairs_of_pages, "array<struct<a:long,b:long>>")("points", "others"))).distinct().checkpoint()
     )
     return _confirmed(pairs, sets)
@@ -263,9 +263,10 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
      .write.parquet(f"{store}/sets"))
     sets = spark.read.parquet(f"{store}/sets")
 
-    links = _confirmed(centre_pairs(buckets), sets).checkpoint()
+    centres = nearest_centres(buckets).checkpoint()
+    links = _confirmed(centre_pairs(centres), sets).checkpoint()
     found = connected_components(links)
-    across = _links_across(buckets, found, sets, store).checkpoint()
+    across = _links_across(buckets, centres, found, sets, store).checkpoint()
     if not across.isEmpty():
         found = connected_components(links.unionByName(across))
 
