@@ -53,11 +53,25 @@ def _toy_frame(spark, duplicate: bool):
 @pytest.mark.parametrize("duplicate", [False, True])
 def test_toy_fit_predicts_nine(spark, duplicate):
     frame = _toy_frame(spark, duplicate)
-    moments = (frame.where("is_train").groupBy("company")
-               .agg(*regression.moment_aggregates(["a", "b"]), ).toPandas())
-    beta, intercept = regression.solve_moments(moments, 2)
-    pred = intercept[0] + beta[0] @ np.array([4.0, 4.0 if duplicate else 0.0])
+    model = regression.fit_from_frame(frame, ["a", "b"]).first()
+    beta = np.array(model["coefficients"])
+    pred = model["intercept"] + beta @ np.array([4.0, 4.0 if duplicate else 0.0])
     assert pred == pytest.approx(9.0)
     if duplicate:
         # minimum-norm: the weight is shared equally by the two copies
-        assert beta[0][0] == pytest.approx(beta[0][1])
+        assert beta[0] == pytest.approx(beta[1])
+
+
+def test_features_that_nearly_coincide(spark):
+    rng = np.random.default_rng(1)
+    a = rng.normal(size=3000)
+    b = a * (1 + 1e-5 * rng.normal(size=3000))
+    y = 3 * a - 2 * b + 7
+    rows = [("C", dt.date(2024, 1, 1), float(i), float(j), float(t), True) for i, j, t in zip(a, b, y)]
+    frame = spark.createDataFrame(rows, "company string, model_date date, z_a double, z_b double, target double, is_train boolean")
+    model = regression.fit_from_frame(frame.repartition(5), ["a", "b"]).first()
+    X = np.column_stack([a, b])
+    want, *_ = np.linalg.lstsq(X - X.mean(axis=0), y - y.mean(), rcond=None)
+    assert model["n_train"] == 3000
+    assert model["coefficients"] == pytest.approx(list(want), rel=1e-6)
+    assert np.abs(X @ model["coefficients"] + model["intercept"] - y).max() < 1e-8

@@ -1,17 +1,14 @@
-"""One least-squares model per company, fitted from aggregated moments.
-
-A company's training rows never travel to one task as a whole. Spark reduces
-them to means and population covariances with a partial aggregation per
-company (9 means, 36 feature covariances, 8 feature-target covariances), and
-only that single moment row per company crosses into Python, where a batched
-pseudo-inverse gives the coefficients. The centred normal equations
-``Cov(z) b = Cov(z, y)`` solved with a pseudo-inverse give the minimum-norm
-least-squares solution on mean-centred data; the features are standardised
-first, which keeps the covariance matrix well conditioned.
+"""One least-squares model per company, fitted from mergeable factors.
+
+A company's training rows never travel to one task as a whole. Each batch of rows is reduced to one small
+triangular factor per company (``least_squares``), only these factors are shuffled, and a company's model is
+solved from all of its factors together. When several solutions are equally good, the coefficients are the
+minimum-norm one on mean-centred data.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,41 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickercast.operators import least_squares
 from tickercast.operators.features import DEFAULT_ROLLING_WINDOW, model_frame
 from tickercast.schemas import FEATURES
 
-# Relative cut-off on the eigenvalues of the feature covariance. Directions
-# weaker than this are numerically indistinguishable from exact collinearity.
-EIGEN_RTOL = 1e-10
-
-
-def moment_aggregates(features: Sequence[str], target: str = "target", prefix: str = "z_") -> list[Column]:
-    cols = [F.count(F.lit(1)).alias("n_train"), F.avg(target).alias("mean_y")]
-    k = len(features)
-    cols += [F.avg(f"{prefix}{f}").alias(f"mean_{i}") for i, f in enumerate(features)]
-    for i in range(k):
-        for j in range(i, k):
-            cols.append(F.covar_pop(f"{prefix}{features[i]}", f"{prefix}{features[j]}").alias(f"cov_{i}_{j}"))
-        cols.append(F.covar_pop(f"{prefix}{features[i]}", target).alias(f"covy_{i}"))
-    return cols
-
-
-def solve_moments(pdf: pd.DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Coefficients and intercepts from a frame of moment rows."""
-    n = len(pdf)
-    cov = np.zeros((n, k, k))
-    for i in range(k):
-        for j in range(i, k):
-            v = pdf[f"cov_{i}_{j}"].to_numpy(dtype=float)
-            cov[:, i, j] = v
-            cov[:, j, i] = v
-    covy = np.stack([pdf[f"covy_{i}"].to_numpy(dtype=float) for i in range(k)], axis=1)
-    means = np.stack([pdf[f"mean_{i}"].to_numpy(dtype=float) for i in range(k)], axis=1)
-    beta = np.einsum("nij,nj->ni", np.linalg.pinv(cov, rtol=EIGEN_RTOL, hermitian=True), covy)
-    intercept = pdf["mean_y"].to_numpy(dtype=float) - np.einsum("ni,ni->n", beta, means)
-    return beta, intercept
-
-
 MODEL_FIT_SCHEMA = T.StructType([
     T.StructField("company", T.StringType()),
     T.StructField("model_date", T.DateType()),
@@ -64,30 +30,44 @@ MODEL_FIT_SCHEMA = T.StructType([
 ])
 
 
-def _solver(k: int):
-    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            beta, intercept = solve_moments(pdf, k)
-            yield pd.DataFrame({
-                "company": pdf["company"],
-                "model_date": pdf["model_date"],
-                "intercept": intercept,
-                "coefficients": list(beta),
-                "n_train": pdf["n_train"].astype("int64"),
-            })
-    return solve
+FACTOR_SCHEMA = "company string, model_date date, n_train long, factor array<double>"
+
+
+def _factors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One factor per company in each batch of (company, model_date, row)."""
+    for pdf in batches:
+        parts = []
+        for company, rows in pdf.groupby("company", sort=False, dropna=False):
+            part = least_squares.factor(np.stack(rows["row"].to_numpy()))
+            parts.append((company, rows["model_date"].iloc[0], len(rows), part.ravel()))
+        if parts:
+            yield pd.DataFrame(parts, columns=["company", "model_date", "n_train", "factor"])
+
+
+def _solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Models of companies that come with all of their factors."""
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        width = math.isqrt(len(pdf["factors"].iloc[0][0]))
+        merged = np.stack([least_squares.factor(np.concatenate([f.reshape(width, width) for f in factors])) for factors in pdf["factors"]])
+        beta, means, target = least_squares.solve(merged, pdf["n_train"].to_numpy())
+        yield pd.DataFrame({
+            "company": pdf["company"],
+            "model_date": pdf["model_date"],
+            "intercept": target - np.einsum("ni,ni->n", beta, means),
+            "coefficients": list(beta),
+            "n_train": pdf["n_train"],
+        })
 
 
 def fit_from_frame(frame: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Fit one model per company over the ``is_train`` rows of ``model_frame``."""
-    moments = (
-        frame.where("is_train")
-        .groupBy("company")
-        .agg(F.max("model_date").alias("model_date"), *moment_aggregates(features))
-    )
-    return moments.mapInPandas(_solver(len(features)), MODEL_FIT_SCHEMA)
+    row = F.array(F.lit(1.0), *[F.col(f"z_{f}") for f in features], F.col("target"))
+    factors = frame.where("is_train").select("company", "model_date", row.alias("row")).mapInPandas(_factors, FACTOR_SCHEMA)
+    whole = factors.groupBy("company").agg(
+        F.max("model_date").alias("model_date"), F.sum("n_train").alias("n_train"), F.collect_list("factor").alias("factors"))
+    return whole.mapInPandas(_solve, MODEL_FIT_SCHEMA)
 
 
 def fit_per_company(panel: DataFrame, from_date, n: int = DEFAULT_ROLLING_WINDOW) -> DataFrame:
