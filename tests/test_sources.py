@@ -4,6 +4,7 @@ import json
 import pytest
 
 from compare import assert_same_rows, duck, duck_rows, spark_rows
+from tickercast.functions.payloads import parse
 from tickercast.plans import ingest_jobs
 from tickercast.sources import ledger, news_feed, price_feed
 
@@ -37,7 +38,7 @@ def test_sources_match_sql(spark, request, tables, job, sql):
 
 def _reasons(spark, payloads, fn):
     df = spark.createDataFrame([(p,) for p in payloads], "data string")
-    return [r.reason for r in df.select(fn(df["data"]).alias("reason")).collect()]
+    return [r.reason for r in df.select(fn(parse(df["data"])).alias("reason")).collect()]
 
 
 def test_news_rejections(spark):
@@ -50,10 +51,33 @@ def test_news_rejections(spark):
         '{"status": "ok", "articles": [',
         None,
         json.dumps({"status": "OK", "articles": [{}]}),
+        '{"status": "ok", "articles": [{}]}] trailing',
+        '{"status": "ok", "articles": [{}]}, 0] trailing',
+        '{"status": "ok", "articles": [{}]} {}',
+        ' {"status": "ok", "articles": [{}]}\n',
     ]
     assert _reasons(spark, payloads, news_feed.rejection_reason) == [
         None, "key not accepted", "Unknown error", "no articles", "no articles", "malformed", "malformed",
-        "Unknown error"]
+        "Unknown error", "malformed", "malformed", "malformed", None]
+
+
+def test_payloads_are_parsed_once(spark):
+    raw = spark.createDataFrame([("X", _payload([1, 2]), dt.datetime(2024, 1, 2))], "stock_symbol string, raw_data string, fetch_date timestamp")
+    good, _ = price_feed.latest_bars(raw)
+    plan = good._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("parse_json") + plan.count("parsejson") == 1
+
+
+def test_broken_lines_are_quarantined_whatever_they_hold(spark, scratch):
+    # Made-up responses; the second line's time cannot be read, the third is cut off.
+    text = _payload([1])
+    lines = [json.dumps({"stock_symbol": "X", "fetch_date": time, "raw_data": text}) for time in ("2024-01-02T22:00:00.000000Z", "yesterday")]
+    spark.createDataFrame([(line,) for line in [*lines, lines[0], lines[0][:40]]], "value string").write.text(f"{scratch}/landing")
+    accepted, _ = ingest_jobs.ingest_stock_files(spark, f"{scratch}/landing", f"{scratch}/raw", f"{scratch}/quarantine")
+    assert [r.raw_data for r in accepted.collect()] == [text, text]
+    assert sorted(r.raw_data for r in spark.read.parquet(f"{scratch}/quarantine").collect()) == sorted([lines[1], lines[0][:40]])
+    ingest_jobs.ingest_stock_files(spark, f"{scratch}/landing", f"{scratch}/raw", f"{scratch}/quarantine")
+    assert spark.read.parquet(f"{scratch}/raw").count() == spark.read.parquet(f"{scratch}/quarantine").count() == 2
 
 
 def test_stock_rejections(spark):

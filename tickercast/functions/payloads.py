@@ -8,19 +8,34 @@ each field can be checked before it is used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
     """The payload as a variant; null for null or malformed JSON.
 
-    The parser stops after the first value. Read as the only element of an array, a payload with
-    anything after it is malformed too. Of a repeated key the last value counts (``session.RUNTIME_CONF``).
+    The parser stops after the first value, so the text is read as an array with its own hash after it. Whatever follows
+    the first value moves the hash from its place, and then the payload is malformed. Of a repeated key the last value
+    counts (``session.RUNTIME_CONF``).
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
+    end = F.xxhash64(text)
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end.cast("string"), F.lit("]")))
+    alone = lambda v: (F.try_variant_get(v, "$[1]", "bigint") == end) & F.try_variant_get(v, "$[2]", "variant").isNull()
+    # Bound to a variable, the parsed text is used three times but parsed once.
+    return F.transform(F.array(whole), lambda v: F.when(alone(v), F.try_variant_get(v, "$[0]", "variant")))[0]
+
+
+PARSED = "_payload"
+
+
+def with_payload(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with the parsed text of a column as ``_payload``.
+
+    Parsing is by far the dearest step, and the optimizer copies an expression into every filter that uses it. It does
+    not look into ``explode``, which here makes one row of each row.
+    """
+    return df.select("*", F.explode(F.array(parse(F.col(column)))).alias(PARSED))
 
 
 def get(v: Column, path: str, type_: str = "variant") -> Column:

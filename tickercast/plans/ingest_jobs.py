@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,17 +78,32 @@ def news_land_raw_job(spark: SparkSession, tables_dir: str, raw_table_path: str
     return spark.read.schema(RAW_NEWS_SCHEMA).parquet(path)
 
 
-def _read_landed(spark: SparkSession, schema: T.StructType, payload: str, landing_path: str) -> DataFrame:
-    """Landed JSON lines; the whole text of a broken line becomes its payload, to be rejected and kept."""
-    broken = "_broken_line"
-    lines = (spark.read.schema(T.StructType([*schema.fields, T.StructField(broken, T.StringType())]))
-             .option("timestampFormat", LANDED_TIMESTAMP_FORMAT).option("mode", "PERMISSIVE")
-             .option("columnNameOfCorruptRecord", broken).json(landing_path))
-    return lines.withColumn(payload, F.coalesce(F.col(broken), F.col(payload))).select(*schema.fieldNames())
+BROKEN = "_broken_line"
+
+
+def landed_schema(schema: T.StructType) -> T.StructType:
+    """The schema of landed JSON lines, with a column for the text of broken ones."""
+    return T.StructType([*schema.fields, T.StructField(BROKEN, T.StringType())])
+
+
+def _read_landed(spark: SparkSession, schema: T.StructType, landing_path: str) -> DataFrame:
+    """Landed JSON lines; a line with a field that cannot be read keeps its text in ``_broken_line``."""
+    return (spark.read.schema(landed_schema(schema)).option("timestampFormat", LANDED_TIMESTAMP_FORMAT)
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", BROKEN).json(landing_path))
+
+
+def _judge_lines(landed: DataFrame, payload: str, validate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Validated responses. A broken line is rejected whatever its text says, and the text is kept as its payload."""
+    if BROKEN not in landed.columns:
+        return validate(landed)
+    broken = F.col(BROKEN).isNotNull()
+    judged = validate(landed.withColumn(payload, F.coalesce(F.col(BROKEN), F.col(payload))))
+    return judged.withColumn("accepted", F.col("accepted") & ~broken).withColumn(
+        "reason", F.when(broken, F.lit("malformed")).otherwise(F.col("reason"))).drop(BROKEN)
 
 
 def read_landed_news(spark: SparkSession, landing_path: str) -> DataFrame:
-    return _read_landed(spark, LANDED_NEWS_SCHEMA, "data", landing_path)
+    return _read_landed(spark, LANDED_NEWS_SCHEMA, landing_path)
 
 
 def ingest_news_batch(spark: SparkSession, landed: DataFrame, raw_table_path: str,
@@ -97,7 +113,9 @@ def ingest_news_batch(spark: SparkSession, landed: DataFrame, raw_table_path: st
     Returns the accepted rows (with ids) and the per-company report. The
     validated batch is checkpointed once and reused by all three outputs.
     """
-    validated = news_feed.validate_news(news_feed.with_news_id(landed)).checkpoint(eager=True)
+    # The id of a broken line covers its text, so the line is put in place of the payload first.
+    judged = _judge_lines(landed, "data", news_feed.validate_news)
+    validated = judged.withColumn("unique_id", news_feed.news_id(F.col("company"), F.col("fetch_date"), F.col("data"))).checkpoint(eager=True)
     accepted = validated.where("accepted").select("unique_id", "company", "fetch_date", "data")
     rejected = validated.where(~F.col("accepted")).select("unique_id", "company", "fetch_date", "data", "reason")
     appended = append_new_rows(spark, accepted, raw_table_path, "unique_id")
@@ -183,7 +201,7 @@ def stock_land_raw_job(spark: SparkSession, tables_dir: str, raw_table_path: str
 
 def read_landed_stocks(spark: SparkSession, landing_path: str) -> DataFrame:
     schema = T.StructType().add("stock_symbol", "string").add("fetch_date", "timestamp").add("raw_data", "string")
-    return _read_landed(spark, schema, "raw_data", landing_path)
+    return _read_landed(spark, schema, landing_path)
 
 
 def ingest_stock_batch(spark: SparkSession, landed: DataFrame, raw_table_path: str,
@@ -196,11 +214,12 @@ def ingest_stock_batch(spark: SparkSession, landed: DataFrame, raw_table_path: s
     others: every record is judged on its own.
     """
     content = F.sha2(F.to_json(F.struct("stock_symbol", F.unix_micros("fetch_date").alias("t"), "raw_data")), 256)
-    repeat = F.row_number().over(Window.partitionBy("content").orderBy("content"))
-    numbered = landed.withColumn("content", content).withColumn("repeat", repeat)
-    validated = (price_feed.validate_stocks(numbered)
-                 .withColumn("record_id", F.concat_ws("-", "content", "repeat")).drop("content", "repeat")
-                 .checkpoint(eager=True))
+    judged = _judge_lines(landed, "raw_data", price_feed.validate_stocks).withColumn("content", content)
+    # Equal responses are counted, which adds up before the shuffle, and written out again with their numbers.
+    columns = ["content", "stock_symbol", "raw_data", "fetch_date", "accepted", "reason"]
+    numbered = judged.groupBy(*columns).agg(F.count("*").alias("copies")).select(
+        *columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("repeat"))
+    validated = numbered.withColumn("record_id", F.concat_ws("-", "content", "repeat")).drop("content", "repeat").checkpoint(eager=True)
     accepted = validated.where("accepted").select("record_id", "stock_symbol", "raw_data", "fetch_date")
     rejected = validated.where(~F.col("accepted")).select("record_id", "stock_symbol", "fetch_date",
                                                            "raw_data", "reason")
@@ -326,8 +345,8 @@ def ingest_report(tickers: DataFrame, raw_news: DataFrame, raw_stocks: DataFrame
     """One row per ticker and feed: responses, accepted, rejected, claimed and received counts."""
     from tickercast.functions import payloads as P
 
-    news = news_feed.validate_news(raw_news)
-    v = P.parse(F.col("data"))
+    news = news_feed.judge_payloads(raw_news)
+    v = F.col(P.PARSED)
     news_stats = news.groupBy(F.col("company")).agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if("accepted").alias("accepted"),
@@ -336,8 +355,8 @@ def ingest_report(tickers: DataFrame, raw_news: DataFrame, raw_stocks: DataFrame
         F.sum(F.when(F.col("accepted"), F.size(P.get(v, "$.articles", "array<variant>")))).cast("bigint")
         .alias("received"),
     ).withColumn("feed", F.lit("news"))
-    stocks = price_feed.validate_stocks(raw_stocks)
-    entries = F.coalesce(F.size(price_feed.series(F.col("raw_data"))), F.lit(0))
+    stocks = price_feed.judge_payloads(raw_stocks)
+    entries = F.coalesce(F.size(price_feed.series(F.col(P.PARSED))), F.lit(0))
     entries = F.when(entries < 0, F.lit(0)).otherwise(entries)
     stock_stats = stocks.groupBy(F.col("stock_symbol").alias("company")).agg(
         F.count(F.lit(1)).alias("responses"),

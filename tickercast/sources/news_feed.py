@@ -27,14 +27,13 @@ ARTICLE_FIELDS = {
 }
 
 
-def rejection_reason(data: Column) -> Column:
-    """Null for an accepted response, else why it is rejected.
+def rejection_reason(v: Column) -> Column:
+    """Null for an accepted response, given as parsed payload, else why it is rejected.
 
     Malformed or non-object JSON is ``malformed``; a status other than the
     string ``ok`` gives its string ``message`` or ``Unknown error``; a missing,
     non-array or empty ``articles`` gives ``no articles``.
     """
-    v = P.parse(data)
     articles = P.get(v, "$.articles", "array<variant>")
     return (
         F.when(v.isNull() | ~P.is_object(v), F.lit("malformed"))
@@ -44,10 +43,15 @@ def rejection_reason(data: Column) -> Column:
     )
 
 
+def judge_payloads(raw: DataFrame) -> DataFrame:
+    """``raw`` with its parsed ``_payload``, ``accepted`` and ``reason`` added."""
+    return P.with_payload(raw, "data").withColumn("reason", rejection_reason(F.col(P.PARSED))).withColumn(
+        "accepted", F.col("reason").isNull())
+
+
 def validate_news(raw: DataFrame) -> DataFrame:
     """``raw`` with ``accepted`` and ``reason`` added."""
-    return raw.withColumn("reason", rejection_reason(F.col("data"))).withColumn(
-        "accepted", F.col("reason").isNull())
+    return judge_payloads(raw).drop(P.PARSED)
 
 
 def news_id(company: Column, fetch_date: Column, data: Column) -> Column:
@@ -65,9 +69,9 @@ def with_news_id(landed: DataFrame) -> DataFrame:
                          "company", "fetch_date", "data")
 
 
-def article_structs(data: Column) -> Column:
-    """The ``articles`` array of a response as structs of text fields; null when there is none."""
-    articles = P.get(P.parse(data), "$.articles", "array<variant>")
+def article_structs(v: Column) -> Column:
+    """The ``articles`` array of a parsed response as structs of text fields; null when there is none."""
+    articles = P.get(v, "$.articles", "array<variant>")
     return F.transform(articles, lambda a: F.struct(*[P.get(a, path, "string").alias(name)
                                                       for name, path in ARTICLE_FIELDS.items()]))
 
@@ -79,9 +83,9 @@ def parsed_payloads(raw: DataFrame) -> DataFrame:
     payloads can be marked handled from this frame alone; the JSON text is
     parsed here once and dropped.
     """
-    checked = validate_news(raw)
+    checked = judge_payloads(raw)
     return checked.select("unique_id", "company", "fetch_date", "accepted",
-                          F.when(F.col("accepted"), article_structs(F.col("data"))).alias("articles"))
+                          F.when(F.col("accepted"), article_structs(F.col(P.PARSED))).alias("articles"))
 
 
 def explode_parsed(parsed: DataFrame) -> DataFrame:

@@ -23,9 +23,8 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
-def rejection_reason(raw_data: Column) -> Column:
-    """Null for an accepted response, else why it is rejected."""
-    v = P.parse(raw_data)
+def rejection_reason(v: Column) -> Column:
+    """Null for an accepted response, given as parsed payload, else why it is rejected."""
     info = P.string_field(v, "$.Information")
     error_text = F.coalesce(P.get(v, P.quoted("Error Message"), "string"), F.lit("null"))
     return (
@@ -36,14 +35,19 @@ def rejection_reason(raw_data: Column) -> Column:
     )
 
 
-def validate_stocks(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("reason", rejection_reason(F.col("raw_data"))).withColumn(
+def judge_payloads(raw: DataFrame) -> DataFrame:
+    """``raw`` with its parsed ``_payload``, ``accepted`` and ``reason`` added."""
+    return P.with_payload(raw, "raw_data").withColumn("reason", rejection_reason(F.col(P.PARSED))).withColumn(
         "accepted", F.col("reason").isNull())
 
 
-def series(raw_data: Column) -> Column:
-    """The daily series as ``map<date text, bar variant>``; null when absent or not an object."""
-    return P.get(P.parse(raw_data), P.quoted(SERIES_KEY), "map<string,variant>")
+def validate_stocks(raw: DataFrame) -> DataFrame:
+    return judge_payloads(raw).drop(P.PARSED)
+
+
+def series(v: Column) -> Column:
+    """The daily series of a parsed payload as ``map<date text, bar variant>``; null when absent or not an object."""
+    return P.get(v, P.quoted(SERIES_KEY), "map<string,variant>")
 
 
 def _typed_bar(entries: DataFrame) -> DataFrame:
@@ -77,14 +81,14 @@ def split_bars(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def history_entries(raw: DataFrame) -> DataFrame:
     """Every (date key, bar) entry of each accepted payload's series."""
-    accepted = validate_stocks(raw).where("accepted")
+    accepted = judge_payloads(raw).where("accepted")
     return accepted.select("stock_symbol", "fetch_date",
-                           F.explode(series(F.col("raw_data"))).alias("_k", "_v"))
+                           F.explode(series(F.col(P.PARSED))).alias("_k", "_v"))
 
 
 def latest_entries(raw: DataFrame) -> DataFrame:
     """The entry with the greatest date key (as text) of each accepted payload."""
-    accepted = validate_stocks(raw).where("accepted").withColumn("_m", series(F.col("raw_data")))
+    accepted = judge_payloads(raw).where("accepted").withColumn("_m", series(F.col(P.PARSED)))
     accepted = accepted.where(F.size(F.map_keys("_m")) > 0)
     newest = F.array_max(F.map_keys("_m"))
     return accepted.select("stock_symbol", "fetch_date", newest.alias("_k"), F.element_at("_m", newest).alias("_v"))
@@ -104,7 +108,7 @@ def incremental_entries(raw: DataFrame, latest_dates: DataFrame) -> DataFrame:
     ``latest_dates`` is ``stock_symbol, latest_date``. One explode serves both
     cases: a known symbol contributes a one-entry array per payload.
     """
-    accepted = validate_stocks(raw).where("accepted").withColumn("_m", series(F.col("raw_data")))
+    accepted = judge_payloads(raw).where("accepted").withColumn("_m", series(F.col(P.PARSED)))
     joined = accepted.join(latest_dates, "stock_symbol", "left")
     newest = F.array_max(F.map_keys("_m"))
     picked = F.when(F.col("latest_date").isNull(), F.map_entries("_m")).otherwise(

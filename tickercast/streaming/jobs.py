@@ -57,8 +57,8 @@ def start_news_ingest_stream(spark: SparkSession, landing_path: str, raw_table_p
     prepare(spark)
     from tickercast.schemas import LANDED_NEWS_SCHEMA
 
-    stream = _source(spark, "json", landing_path, LANDED_NEWS_SCHEMA, max_files_per_trigger,
-                     timestampFormat=ingest_jobs.LANDED_TIMESTAMP_FORMAT)
+    stream = _source(spark, "json", landing_path, ingest_jobs.landed_schema(LANDED_NEWS_SCHEMA), max_files_per_trigger,
+                     timestampFormat=ingest_jobs.LANDED_TIMESTAMP_FORMAT, columnNameOfCorruptRecord=ingest_jobs.BROKEN)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_jobs.ingest_news_batch(batch.sparkSession, batch, raw_table_path, quarantine_path)
