@@ -240,3 +240,19 @@ def test_pending_reads_from_the_earliest_open_landing(spark):
     odd = raw.unionByName(spark.createDataFrame([("e", None, "{}")], raw.schema))
     led_odd = led.unionByName(spark.createDataFrame([("e", False)], led.schema))
     assert sorted(r.unique_id for r in ledger.pending(odd, led_odd).collect()) == ["b", "c", "e"]
+
+
+def test_search_for_terms_of_several_words(spark):
+    from tickercast.operators import search
+
+    day = dt.datetime(2024, 1, 2, 12)
+    arts = spark.createDataFrame(
+        [("u1", "Red Fox Inc. and red fox inc.", "fox red", day), ("u1", "Red Fox Inc. and red fox inc.", "fox red", day),
+         ("u2", "red foxes", "Fox inc", day), ("u3", None, "the red fox inc.", day), (None, "RED FOX INC.", None, day)],
+        "url string, title string, description string, pub_date timestamp")
+    req = spark.createDataFrame([("Red Fox Inc.", day.date(), day.date(), "en"), ("fox", day.date(), day.date(), None)],
+                                "company string, from_date date, to_date date, language string")
+    rows = search.news_search(req, arts, "2024-01-10").collect()
+    assert sorted((r.company, r.rank, r.url, r.hits) for r in rows) == [
+        ("Red Fox Inc.", 1, "u1", 2), ("Red Fox Inc.", 2, "u3", 1), ("Red Fox Inc.", 3, None, 1),
+        ("fox", 1, "u1", 3), ("fox", 2, "u2", 1), ("fox", 3, "u3", 1), ("fox", 4, None, 1)]

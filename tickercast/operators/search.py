@@ -3,10 +3,10 @@
 A request ``(company, from_date, to_date, language)`` matches an article when
 the search term occurs as a whole word, case-insensitively, in its title or
 description, and the article's UTC day lies in the date range. Comparing every
-request with every article would be a cross product; instead each article's
-distinct lower-cased words are joined to the first word of each term, an
-equi-join, and only those candidates run the exact whole-word count. A term's
-every whole-word occurrence begins with its first word, so no match is lost.
+request with every article would be a cross product; instead articles are
+reduced to a word index: how often each one holds the first word of any term.
+For terms of one word that count is the answer. Only articles that hold the
+first word of a longer term have their text searched for the whole of it.
 """
 
 from __future__ import annotations
@@ -47,6 +47,25 @@ def term_pattern(term: Column) -> Column:
     return F.concat(F.lit(f"(?<!{WORD_CHAR})\\Q"), F.lower(term), F.lit(f"\\E(?!{WORD_CHAR})"))
 
 
+# First words of terms up to this many are broadcast to the tasks that index the articles.
+BROADCAST_TERMS = 100_000
+
+
+def _word_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """How often each article holds each of the wanted words: (article, url, day, text_key, _word, hits).
+
+    Texts stay where they are read: only ids travel with the words, and only wanted words are shuffled.
+    """
+    # Numbered before the words become rows, so that all words of an article share its number.
+    words = docs.withColumn("article", F.monotonically_increasing_id()).select(
+        "article", "url", "day", "text_key",
+        F.explode(F.split(F.lower(F.concat_ws(" ", "title", "description")), NON_WORD)).alias("_word"))
+    wanted = terms.select("_word").distinct()
+    if wanted.count() <= BROADCAST_TERMS:
+        wanted = F.broadcast(wanted)
+    return words.join(wanted, "_word", "left_semi").groupBy("article", "url", "day", "text_key", "_word").agg(F.count("*").alias("hits"))
+
+
 def _published(articles: DataFrame, first, last) -> DataFrame:
     """The articles of the days from first to last, by a filter that Parquet statistics can use."""
     if first is None or last is None:
@@ -64,23 +83,23 @@ def news_search(requests: DataFrame, articles: DataFrame, as_of) -> DataFrame:
     reqs = reqs.where((F.col("language") == CORPUS_LANGUAGE) & F.col("_word").isNotNull())
     span = reqs.agg(F.min("from_date").alias("first"), F.max("to_date").alias("last")).first()
     docs = _published(articles, span["first"], span["last"]).select(
-        "url", "title", "description", utc_date(F.col("pub_date")).alias("day"))
-    words = F.array_distinct(F.filter(
-        F.split(F.lower(F.concat_ws(" ", "title", "description")), NON_WORD), lambda w: F.length(w) > 0))
-    candidates = docs.select("*", F.explode(words).alias("_word"))
-    joined = candidates.join(reqs.select("company", "from_date", "to_date", "language", "_word"), "_word")
-    joined = joined.where(F.col("day").between(F.col("from_date"), F.col("to_date")))
-    pattern = term_pattern(F.col("company"))
-    hits = occurrences(F.col("title"), pattern) + occurrences(F.col("description"), pattern)
+        "url", "title", "description", utc_date(F.col("pub_date")).alias("day"), F.xxhash64("title", "description").alias("text_key"))
     key = ["company", "from_date", "to_date", "language"]
-    matched = joined.select(*key, "url", hits.cast("bigint").alias("hits")).where(F.col("hits") > 0)
+    found = _word_index(docs, reqs).join(reqs, "_word").where(F.col("day").between(F.col("from_date"), F.col("to_date")))
+    is_word = F.lower("company") == F.col("_word")
+    matched = found.where(is_word).select(*key, "url", "hits")
+    if not reqs.where(~is_word).isEmpty():
+        phrases = found.where(~is_word).select(*key, "text_key").distinct()
+        pattern = term_pattern(F.col("company"))
+        hits = occurrences(F.col("title"), pattern) + occurrences(F.col("description"), pattern)
+        whole = docs.join(phrases, "text_key").where(F.col("day").between(F.col("from_date"), F.col("to_date")))
+        matched = matched.unionByName(whole.select(*key, "url", hits.cast("bigint").alias("hits")).where("hits > 0"))
     per_url = matched.groupBy(*key, "url").agg(F.max("hits").alias("hits"))
     # A request for a heavily covered ticker over a long range can match a large share of all
     # articles, so its ranking is spread over several tasks rather than sorted in one.
     return row_numbers(per_url, key, [F.col("hits").desc(), F.col("url").asc_nulls_last()], "rank")
 
 
-
 # Reference SQL ({as_of} is a date expression); it counts whole-word hits by splitting into words, which is exact for one-word terms.
 NEWS_SEARCH_SQL_TEMPLATE = r"""
 WITH r AS (

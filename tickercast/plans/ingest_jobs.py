@@ -106,6 +106,13 @@ def read_landed_news(spark: SparkSession, landing_path: str) -> DataFrame:
     return _read_landed(spark, LANDED_NEWS_SCHEMA, landing_path)
 
 
+def judge_landed_news(landed: DataFrame) -> DataFrame:
+    """Landed responses with ids, ``accepted`` and ``reason``, computed once and stored."""
+    # The id of a broken line covers its text, which is put in place of the payload first.
+    judged = _judge_lines(landed, "data", news_feed.validate_news)
+    return judged.withColumn("unique_id", news_feed.news_id(F.col("company"), F.col("fetch_date"), F.col("data"))).checkpoint(eager=True)
+
+
 def ingest_news_batch(spark: SparkSession, landed: DataFrame, raw_table_path: str,
                       quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Validate landed responses, append accepted ones and quarantine the rest.
@@ -113,9 +120,7 @@ def ingest_news_batch(spark: SparkSession, landed: DataFrame, raw_table_path: st
     Returns the accepted rows (with ids) and the per-company report. The
     validated batch is checkpointed once and reused by all three outputs.
     """
-    # The id of a broken line covers its text, so the line is put in place of the payload first.
-    judged = _judge_lines(landed, "data", news_feed.validate_news)
-    validated = judged.withColumn("unique_id", news_feed.news_id(F.col("company"), F.col("fetch_date"), F.col("data"))).checkpoint(eager=True)
+    validated = judge_landed_news(landed)
     accepted = validated.where("accepted").select("unique_id", "company", "fetch_date", "data")
     rejected = validated.where(~F.col("accepted")).select("unique_id", "company", "fetch_date", "data", "reason")
     appended = append_new_rows(spark, accepted, raw_table_path, "unique_id")

@@ -61,13 +61,32 @@ def start_news_ingest_stream(spark: SparkSession, landing_path: str, raw_table_p
                      timestampFormat=ingest_jobs.LANDED_TIMESTAMP_FORMAT, columnNameOfCorruptRecord=ingest_jobs.BROKEN)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_jobs.ingest_news_batch(batch.sparkSession, batch, raw_table_path, quarantine_path)
+        judged = ingest_jobs.judge_landed_news(batch)
+        _land_new_rows(judged.where("accepted").select(*RAW_NEWS_SCHEMA.fieldNames()), raw_table_path, batch_id)
+        _land_new_rows(judged.where(~F.col("accepted")).select(*RAW_NEWS_SCHEMA.fieldNames(), "reason"), quarantine_path, batch_id)
 
     return _start(stream, handle, checkpoint_path, processing_time)
 
 
+def _land_new_rows(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store the responses that no earlier batch has stored, by the UTC day they were fetched.
+
+    A response's id covers its fetch time, so a repeated one has the same day, and only the ids stored for the days of
+    this batch are read. A replayed batch replaces what it wrote before.
+    """
+    rows = rows.dropDuplicates(["unique_id"]).withColumn("fetch_day", utc_date(F.col("fetch_date")))
+    stored = typed_tables.read_if_exists(rows.sparkSession, path)
+    if stored is not None:
+        days = [r["fetch_day"] for r in rows.select("fetch_day").distinct().collect()]
+        same_days = F.col("fetch_day").isin([d for d in days if d is not None]) | (F.lit(None in days) & F.col("fetch_day").isNull())
+        known = stored.where(same_days & (F.col("batch_id") < batch_id)).select("unique_id")
+        rows = rows.join(known, "unique_id", "left_anti")
+    (rows.withColumn("batch_id", F.lit(batch_id)).checkpoint().write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("fetch_day", "batch_id").parquet(path))
+
+
 def read_raw_news(spark: SparkSession, raw_table_path: str) -> DataFrame:
-    return spark.read.schema(RAW_NEWS_SCHEMA).parquet(raw_table_path)
+    return spark.read.schema(RAW_NEWS_SCHEMA).parquet(raw_table_path).select(*RAW_NEWS_SCHEMA.fieldNames())
 
 
 # --- clean news -----------------------------------------------------------------------------------
@@ -136,41 +155,53 @@ def start_daily_sentiment_stream(spark: SparkSession, news_source_path: str, sto
                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep daily mean sentiment current as clean news arrives, however late.
 
-    Arriving rows are kept in a store laid out by UTC day. For each batch only
-    the days it touches are recomputed from the store (dedup, then means) and
-    their partitions of the result are replaced. There is no watermark: a
-    late article, however old, updates its day instead of being dropped.
-    Both writes are rebalanced on the day, so each day folder gets a few
-    files sized by adaptive execution rather than one file per task, and a
-    day with a burst of news is split across tasks.
+    Deduplicated articles are kept in a store laid out by UTC day. A batch merges its articles with those stored for
+    the days it touches, writes each of these days anew as one version, and replaces their means in the result. Only
+    the newest version of a touched day is ever read, by its path; nothing lists the whole store. Versions are never
+    changed, so a batch that is stopped half-way can be replayed. There is no watermark: a late article, however old,
+    updates its day instead of being dropped. Older versions of a day may be deleted at any time.
     """
     prepare(spark)
     stream = _source(spark, "parquet", news_source_path, CLEAN_NEWS_SCHEMA, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = batch.withColumn("day", utc_date(F.col("pub_date")))
-        (rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "day").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(store_path))
-        # The distinct UTC days of one batch are bounded by the calendar, not by
-        # the news volume, so they are fetched and used as a static partition
-        # filter: only the touched day folders of the store are ever listed or read.
-        days = [r["day"] for r in rows.select("day").distinct().collect()]
-        if not days:
-            return
-        dated = [d for d in days if d is not None]
-        wanted = F.col("day").isin(dated) if dated else F.lit(False)
-        if len(dated) < len(days):
-            wanted = wanted | F.col("day").isNull()
-        affected = session.read.parquet(store_path).where(wanted)
-        means = panel.daily_sentiment(affected.drop("day", "batch_id")).withColumn("day", F.col("pub_date"))
-        staged = means.checkpoint(eager=True)
-        (staged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day").parquet(result_path))
+        # Days are bounded by the calendar, not by the news volume.
+        days = [r["day"] for r in batch.select(utc_date(F.col("pub_date")).alias("day")).distinct().collect()]
+        versions = _day_versions(session, store_path, batch_id - 1)
+        stored = [_version_path(store_path, day, versions[day]) for day in days if day in versions]
+        news = batch.select(*CLEAN_NEWS_SCHEMA.fieldNames())
+        if stored:
+            news = news.unionByName(session.read.schema(CLEAN_NEWS_SCHEMA).parquet(*stored))
+        merged = dedup.dedup_news(news).withColumns({"day": utc_date(F.col("pub_date")), "batch_id": F.lit(batch_id)})
+        (merged.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch_id").parquet(store_path))
+        versions |= {day: batch_id for day in days}
+        session.createDataFrame(list(versions.items()), VERSION_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            f"{store_path}/_versions/{batch_id}")
+
+        written = [_version_path(store_path, day, batch_id) for day in days]
+        if written:
+            means = panel.daily_sentiment(session.read.schema(CLEAN_NEWS_SCHEMA).parquet(*written)).withColumn("day", F.col("pub_date"))
+            (means.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("day").parquet(result_path))
 
     return _start(stream, handle, checkpoint_path, processing_time)
 
 
+VERSION_SCHEMA = "day date, batch_id int"
+
+
+def _day_versions(spark: SparkSession, store_path: str, batch_id: int) -> dict:
+    """The batch that last wrote each day of the store, as of the end of a batch."""
+    found = typed_tables.read_if_exists(spark, f"{store_path}/_versions/{batch_id}")
+    return {} if found is None else {row["day"]: row["batch_id"] for row in found.collect()}
+
+
+def _version_path(store_path: str, day, batch_id: int) -> str:
+    return f"{store_path}/day={day or '__HIVE_DEFAULT_PARTITION__'}/batch_id={batch_id}"
+
+
 def read_daily_sentiment(spark: SparkSession, result_path: str) -> DataFrame:
     return spark.read.parquet(result_path).select("company", "pub_date", "avg_score_description", "avg_score_title")
 
