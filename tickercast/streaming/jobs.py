@@ -69,20 +69,20 @@ def start_news_ingest_stream(spark: SparkSession, landing_path: str, raw_table_p
 
 
 def _land_new_rows(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Store the responses that no earlier batch has stored, by the UTC day they were fetched.
+    """Store the responses that no earlier batch has stored.
 
-    A response's id covers its fetch time, so a repeated one has the same day, and only the ids stored for the days of
-    this batch are read. A replayed batch replaces what it wrote before.
+    A response's id covers its fetch time, so a repeated one was fetched within the times of this batch. Stored ids are
+    looked up only there: batches hold narrow spans of time, and Parquet statistics skip the files of all others. A
+    replayed batch replaces what it wrote before.
     """
-    rows = rows.dropDuplicates(["unique_id"]).withColumn("fetch_day", utc_date(F.col("fetch_date")))
+    rows = rows.dropDuplicates(["unique_id"])
     stored = typed_tables.read_if_exists(rows.sparkSession, path)
     if stored is not None:
-        days = [r["fetch_day"] for r in rows.select("fetch_day").distinct().collect()]
-        same_days = F.col("fetch_day").isin([d for d in days if d is not None]) | (F.lit(None in days) & F.col("fetch_day").isNull())
-        known = stored.where(same_days & (F.col("batch_id") < batch_id)).select("unique_id")
-        rows = rows.join(known, "unique_id", "left_anti")
-    (rows.withColumn("batch_id", F.lit(batch_id)).checkpoint().write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("fetch_day", "batch_id").parquet(path))
+        span = rows.agg(F.min("fetch_date").alias("first"), F.max("fetch_date").alias("last")).first()
+        same_time = F.col("fetch_date").between(F.lit(span["first"]), F.lit(span["last"])) | F.col("fetch_date").isNull()
+        known = stored.where(same_time & (F.col("batch_id") < batch_id)).select("unique_id")
+        rows = rows.join(known, "unique_id", "left_anti").checkpoint()
+    _write_batch_partition(rows, path, batch_id)
 
 
 def read_raw_news(spark: SparkSession, raw_table_path: str) -> DataFrame:
