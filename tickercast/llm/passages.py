@@ -29,6 +29,7 @@ WINDOW = 50
 ANCHOR = 8
 SKETCH_ROWS = 2
 SKETCH_WIDTH = 1 << 25
+BLOCK_CELLS = 1 << 18
 NO_ID = np.iinfo(np.int64).max
 SLICE_BYTES = 4 << 20
 
@@ -74,9 +75,19 @@ def repeated_cells(docs: DataFrame) -> np.ndarray:
                                                  ["cell", "n"])
 
     counted = docs.select("text").mapInArrow(sketch, "cell int, n int").groupBy("cell").agg(F.sum("n").alias("n"))
-    flags = np.zeros(SKETCH_ROWS * SKETCH_WIDTH, dtype=bool)
-    flags[counted.where("n > 1").select("cell").toPandas()["cell"].to_numpy(dtype=np.int64)] = True
-    return np.packbits(flags)
+    # Only packed blocks of bits reach the driver: SKETCH_ROWS * SKETCH_WIDTH / 8 bytes at most, whatever the corpus.
+    def pack(cells: pa.Table) -> pa.Table:
+        block = cells["block"][0].as_py()
+        flags = np.zeros(BLOCK_CELLS, dtype=bool)
+        flags[cells["cell"].to_numpy() - block * BLOCK_CELLS] = True
+        return pa.table({"block": pa.array([block], pa.int32()), "bits": pa.array([np.packbits(flags).tobytes()])})
+
+    blocks = counted.where("n > 1").select(F.floor(F.col("cell") / BLOCK_CELLS).cast("int").alias("block"), "cell").groupBy("block").applyInArrow(
+        pack, "block int, bits binary")
+    bits = np.zeros((SKETCH_ROWS * SKETCH_WIDTH // BLOCK_CELLS, BLOCK_CELLS // 8), dtype=np.uint8)
+    for row in blocks.collect():
+        bits[row["block"]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return bits.ravel()
 
 
 def _may_repeat(words: W.Words, repeated: np.ndarray) -> np.ndarray:
