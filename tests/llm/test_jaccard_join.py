@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 from tickercast.llm import jaccard_join as J
+from tickercast.llm import pages
 
 
 def _sets(texts):
@@ -53,7 +54,7 @@ def test_components_equal_brute_force(spark):
 
 
 def test_large_groups_are_compared_across_pages(spark, monkeypatch):
-    monkeypatch.setattr(J, "PAGE_POINTS", 3)
+    monkeypatch.setattr(pages, "PAGE_POINTS", 3)
     rng = random.Random(5)
     base = rng.choices([f"w{i}" for i in range(500)], k=120)
     texts = []

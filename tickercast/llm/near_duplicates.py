@@ -6,25 +6,24 @@ least 75 % of their union. The steps are:
 1. Each text becomes MinHash samples, 30 band keys of four samples each, and an odd sketch:
    a bitmap in which every sample flips one bit. Texts with equal sets share one node.
 2. Nodes that share a band key are candidates. Comparing all pairs of a bucket would grow with
-   the square of a group of copies, so each node is first compared with a few centres of its
+   the square of a group of copies, so each node is first compared with one centre of its
    buckets. The bits in which two odd sketches differ tell dissimilar pairs apart; the others
    are confirmed on their full sets.
-3. Nodes that share a bucket but lie in different components so far are compared pair by pair,
-   so no link between groups is lost.
+3. Nodes that share a bucket but lie in different components so far are compared in pages
+   (`pages.py`), so no link between groups is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickercast.llm import words as W
-from tickercast.llm.components import group_similar
-from tickercast.llm.frames import broadcast_if_small, documents, fields_of, whole_row
+from tickercast.llm.components import centre_pairs, connected_components, nearest_centres, shared_buckets
+from tickercast.llm.frames import documents, fields_of, whole_row
+from tickercast.llm.pages import confirm_pairs, links_across, sets_of_nodes
 from tickercast.session import fresh_dir, prepare
 
 SHINGLE = 5
@@ -113,40 +112,6 @@ def _sketch_text(text: pa.Array) -> pa.Array:
          _lists(all_of("bands")), _lists(all_of("odd"))], ["node", "n_shingles", "bands", "odd"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(node, text) to (node, shingles): the sorted set as bytes."""
-    for batch in batches:
-        for start, stop in W.slices(batch["text"], 2 << 20):
-            shingles, offsets = shingle_sets(W.text_bytes(batch["text"][start:stop]))
-            data = [shingles[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([batch["node"][start:stop], pa.array(data, pa.binary())], ["node", "shingles"])
-
-
-def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Whether two sets share at least MIN_PERCENT of their union."""
-    out = []
-    for a, b in zip(left, right):
-        a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-        shared = int(W.is_in(a, b).sum())
-        out.append(100 * shared >= MIN_PERCENT * (len(a) + len(b) - shared))
-    return pa.array(out, pa.bool_())
-
-
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes that are similar on their full sets, which are made anew from the texts."""
-    # Texts are by far the largest table here; a small list of wanted ones spares their shuffle.
-    wanted = broadcast_if_small(
-        pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "sample"), "node"))
-    texts = docs.select(F.col("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    sets = (
-        texts.join(wanted, (texts["text_key"] == wanted["sample.text_key"]) & texts["doc_id"].eqNullSafe(wanted["sample.doc_id"]))
-        .select("node", "text").mapInArrow(_sets, "node long, shingles binary")
-    )
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("right"))
-    return pairs.join(left, "a").join(right, "b").where(F.arrow_udf(_similar, "boolean")("left", "right")).select("a", "b").distinct()
-
-
 def _alike(left: Column, right: Column) -> Column:
     """Whether two odd sketches differ in few enough bits."""
     different = [F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(SKETCH_BITS // 64)]
@@ -172,9 +137,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
      .write.parquet(f"{store}/nodes"))
     nodes = spark.read.parquet(f"{store}/nodes")
 
-    components = group_similar(
-        nodes.select("node", F.col("bands").alias("buckets"), F.col("odd").alias("mark")), _alike,
-        lambda pairs: _confirmed(pairs, nodes, docs), store)
+    shared_buckets(nodes.select("node", F.col("bands").alias("buckets"))).write.parquet(f"{store}/buckets")
+    buckets = spark.read.parquet(f"{store}/buckets")
+    sets_of_nodes(buckets, nodes, docs, shingle_sets).write.parquet(f"{store}/sets")
+    sets = spark.read.parquet(f"{store}/sets")
+    centres = nearest_centres(buckets).checkpoint()
+    left, right = (nodes.select(F.col("node").alias(name), F.col("odd").alias(f"odd_{name}")) for name in "ab")
+    alike = centre_pairs(centres).join(left, "a").join(right, "b").where(_alike(F.col("odd_a"), F.col("odd_b"))).select("a", "b")
+    links = confirm_pairs(alike, sets, MIN_PERCENT).checkpoint()
+    components = connected_components(links)
+    across = links_across(buckets, centres, components, sets, MIN_PERCENT, store).checkpoint()
+    if not across.isEmpty():
+        components = connected_components(links.unionByName(across))
+
     ids = sketches.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
     placed = ids.join(components, "node", "left").select("node", "least", F.coalesce("component", "node").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("least").alias("component_id"))
