@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,3 +109,37 @@ def training_mae_from_frame(frame: DataFrame, models: DataFrame) -> DataFrame:
 def training_mae(panel: DataFrame, from_date, n: int = DEFAULT_ROLLING_WINDOW) -> DataFrame:
     frame = model_frame(panel, from_date, n)
     return training_mae_from_frame(frame, fit_from_frame(frame))
+
+
+def _factor_of_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One factor for all rows of a partition."""
+    merged, n_train = None, 0
+    for pdf in batches:
+        if len(pdf):
+            rows = np.stack(pdf["row"].to_numpy())
+            merged = least_squares.factor(rows if merged is None else np.vstack([merged, rows]))
+            n_train += len(rows)
+    if merged is not None:
+        yield pd.DataFrame({"n_train": [n_train], "factor": [merged.ravel()]})
+
+
+def pooled_forecast(frame: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Forecasts of one linear model shared by all companies: (company, pub_date, predicted_value, n_train).
+
+    Targets are measured in each company's own mean and deviation of the close, so companies count alike whatever their
+    prices. A company with a single row gets a forecast too; ``n_train`` counts its own training rows. ``frame`` is a
+    ``model_frame``. Without any training row there are no forecasts.
+    """
+    scaled = (F.col("target") - F.col("mean_close")) / F.col("scale_close")
+    row = F.array(F.lit(1.0), *[F.col(f"z_{f}") for f in features], scaled)
+    # One small factor per partition is all that reaches the driver.
+    parts = frame.where("is_train").select(row.alias("row")).mapInPandas(_factor_of_partition, "n_train long, factor array<double>").collect()
+    if not parts:
+        return frame.where("false").select("company", "pub_date", F.lit(0.0).alias("predicted_value"), F.lit(0).cast("long").alias("n_train"))
+    width = len(features) + 2
+    merged = least_squares.factor(np.concatenate([np.reshape(part["factor"], (width, width)) for part in parts]))
+    beta, means, target = least_squares.solve(merged[None], np.array([sum(part["n_train"] for part in parts)]))
+    value = linear_value(F.array(*map(F.lit, beta[0].tolist())), z_vector(features), F.lit(float(target[0] - beta[0] @ means[0])))
+    own = F.count_if("is_train").over(Window.partitionBy("company"))
+    return frame.withColumn("n_train", own).where("is_score").select(
+        "company", "pub_date", (F.col("mean_close") + F.col("scale_close") * value).alias("predicted_value"), "n_train")

@@ -67,6 +67,13 @@ def prediction_rows_job(spark: SparkSession, tables_dir: str, from_date=TRAINING
     return prediction_rows(preds, _read(spark, tables_dir, HOLIDAYS), bounds=(to_date(from_date), newest))
 
 
+def pooled_forecast_job(spark: SparkSession, tables_dir: str, from_date=TRAINING_START) -> DataFrame:
+    """Next-session forecasts of every company, newly listed ones included, from one shared model."""
+    frame = features.model_frame(build_panel(spark, tables_dir), from_date).checkpoint(eager=True)
+    dated = attach_next_session(regression.pooled_forecast(frame), "pub_date", _read(spark, tables_dir, HOLIDAYS))
+    return dated.select("company", utc_midnight(F.col("next_session")).alias("date"), "predicted_value", "n_train")
+
+
 def model_table_rows(frame: DataFrame, models: DataFrame) -> DataFrame:
     """Fitted models with the means and scales used to standardise their inputs."""
     stats = frame.where("is_score").select(

@@ -63,6 +63,19 @@ def register(spark: SparkSession, raw: DataFrame, ledger_path: str) -> int:
     return count
 
 
+def flagged_pending(raw: DataFrame) -> DataFrame:
+    """The payloads whose own ``is_processed`` flag is false, where the raw table itself keeps it; a null flag is not false."""
+    return raw.where(~F.col("is_processed"))
+
+
+def mark_flagged(raw: DataFrame, handled_ids: DataFrame, out_path: str) -> DataFrame:
+    """Write the raw table with the flag of the handled rows set, as a new snapshot at the unused ``out_path``."""
+    handled = handled_ids.select("unique_id", F.lit(True).alias("_handled")).distinct()
+    marked = raw.join(handled, "unique_id", "left").withColumn("is_processed", F.coalesce("_handled", "is_processed"))
+    marked.select(*raw.columns).write.parquet(out_path)
+    return raw.sparkSession.read.parquet(out_path)
+
+
 LEDGER_REGISTER_SQL = """
 SELECT DISTINCT unique_id, false AS is_processed FROM raw_news
 WHERE unique_id IS NOT NULL AND unique_id NOT IN (SELECT unique_id FROM news_ledger WHERE unique_id IS NOT NULL)

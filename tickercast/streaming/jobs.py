@@ -78,8 +78,10 @@ def _land_new_rows(rows: DataFrame, path: str, batch_id: int) -> None:
     rows = rows.dropDuplicates(["unique_id"])
     stored = typed_tables.read_if_exists(rows.sparkSession, path)
     if stored is not None:
-        span = rows.agg(F.min("fetch_date").alias("first"), F.max("fetch_date").alias("last")).first()
-        same_time = F.col("fetch_date").between(F.lit(span["first"]), F.lit(span["last"])) | F.col("fetch_date").isNull()
+        # Times travel as microseconds: a Python datetime would pass through the local time zone.
+        span = rows.agg(F.min(F.unix_micros("fetch_date")).alias("first"), F.max(F.unix_micros("fetch_date")).alias("last")).first()
+        first, last = (F.timestamp_micros(F.lit(span[name]).cast("long")) for name in ("first", "last"))
+        same_time = F.col("fetch_date").between(first, last) | F.col("fetch_date").isNull()
         known = stored.where(same_time & (F.col("batch_id") < batch_id)).select("unique_id")
         rows = rows.join(known, "unique_id", "left_anti").checkpoint()
     _write_batch_partition(rows, path, batch_id)
