@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickercast.llm.frames import stored
+
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     """For each node `u` the smallest of itself and its neighbours `v`."""
@@ -61,28 +63,33 @@ def centre_pairs(centres: DataFrame) -> DataFrame:
     return centres.where("node != centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
 
 
-def group_similar(nodes: DataFrame, near: Callable[[Column, Column], Column],
+def star_pairs(buckets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of every node with the first and the last node of each of its buckets: all pairs of up to three nodes."""
+    ends = buckets.groupBy("bucket").agg(F.array(F.min("node"), F.max("node")).alias("ends"))
+    return buckets.join(ends, "bucket").select("node", F.explode("ends").alias("centre")).transform(centre_pairs)
+
+
+def group_similar(nodes: DataFrame, near: Callable[[Column, Column], Column], close: Callable[[Column, Column], Column],
                   confirm: Callable[[DataFrame], DataFrame], store: str) -> DataFrame:
     """Components (node, component) of the nodes that share a bucket and are similar; others are left out.
 
-    `nodes` has one row (node, buckets, mark) per node, with an array of bucket numbers. `near` says from two
+    `nodes` has one row (node, buckets, mark) per node, with an array of bucket numbers. `near` and `close` say from two
     marks whether a pair is worth comparing, and `confirm` returns the pairs (a, b) that are truly linked.
 
-    All pairs of a bucket would grow with the square of a group of copies. So each node is first compared with one
-    centre. Then nodes that share a bucket but lie in different components so far are compared pair by pair, which
-    finds every link that the centres missed. `store` is an unused shared folder.
+    All pairs of a bucket would grow with the square of a group of copies. So near nodes are compared with a few centres only:
+    the one with the most company, and two in each bucket. Then close nodes that share a bucket but lie in different
+    components so far are compared pair by pair. `store` is an unused shared folder.
     """
-    spark = nodes.sparkSession
     marks = nodes.select("node", "mark")
-    shared_buckets(nodes).write.parquet(f"{store}/buckets")
-    buckets = spark.read.parquet(f"{store}/buckets")
+    buckets = stored(shared_buckets(nodes), f"{store}/buckets")
 
     left, right = (marks.select(F.col("node").alias(name), F.col("mark").alias(f"mark_{name}")) for name in "ab")
     compared = (
-        centre_pairs(nearest_centres(buckets)).join(left, "a").join(right, "b").where(near(F.col("mark_a"), F.col("mark_b"))).select("a", "b").checkpoint()
+        centre_pairs(nearest_centres(buckets)).unionByName(star_pairs(buckets)).distinct()
+        .join(left, "a").join(right, "b").where(near(F.col("mark_a"), F.col("mark_b"))).select("a", "b").checkpoint()
     )
     links = confirm(compared).checkpoint()
-    components = connected_components(links)
+    components = connected_components(links).checkpoint()
 
     placed = buckets.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     divided = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
@@ -90,7 +97,7 @@ def group_similar(nodes: DataFrame, near: Callable[[Column, Column], Column],
     other = one.select([F.col(name).alias(f"other_{name}") for name in one.columns])
     pairs = (
         one.join(other, (F.col("bucket") == F.col("other_bucket")) & (F.col("node") < F.col("other_node"))
-                 & (F.col("component") != F.col("other_component")) & near(F.col("mark"), F.col("other_mark")))
+                 & (F.col("component") != F.col("other_component")) & close(F.col("mark"), F.col("other_mark")))
         .select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
         .join(compared, ["a", "b"], "left_anti").checkpoint()
     )

@@ -30,6 +30,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """The rows, written to an unused path.
+
+    Their shuffle files can be larger than the corpus, so they are released at once and not when Spark next collects garbage.
+    """
+    conf, setting = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        conf.set(setting, before)
+    return rows.sparkSession.read.parquet(path)
+
+
 def join_lookup(df: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
     """Left-join a lookup table with one row per key; null keys match each other."""
     lookup = broadcast_if_small(lookup.withColumnRenamed(on, "lookup_key"))

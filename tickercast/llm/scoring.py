@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickercast.llm import words as W
 from tickercast.llm.chunks import in_chunks
-from tickercast.llm.frames import documents
+from tickercast.llm.frames import documents, stored
 from tickercast.session import fresh_dir, prepare
 
 LEAST_COUNT = 2
@@ -196,21 +196,6 @@ def _kept_ngrams(found: DataFrame) -> DataFrame:
     return summed.where(F.col("n") >= F.when(F.col("single"), 1).otherwise(LEAST_COUNT)).withColumn("context", F.when(F.col("first"), F.col("context")))
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    """The rows, written to an unused path.
-
-    Their shuffle files are larger than the corpus, so they are released at once and not when Spark next collects garbage.
-    """
-    conf, setting = rows.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = conf.get(setting)
-    conf.set(setting, "true")
-    try:
-        rows.write.parquet(path)
-    finally:
-        conf.set(setting, before)
-    return rows.sparkSession.read.parquet(path)
-
-
 def ngrams_by_chunk(chunked: DataFrame, store: str) -> tuple[DataFrame, int, int]:
     """For each chunk the n-grams of the model that occur in it, (chunk, gram, n, continued); all tokens and distinct words.
 
@@ -218,13 +203,13 @@ def ngrams_by_chunk(chunked: DataFrame, store: str) -> tuple[DataFrame, int, int
     which spares most of them. `store` is an unused shared folder.
     """
     schema = "chunk int, gram long, context long, n long"
-    short = _stored(_kept_ngrams(chunked.groupBy("chunk").applyInArrow(lambda docs: _ngrams_of(docs, (1, 2)), schema)), f"{store}/short")
+    short = stored(_kept_ngrams(chunked.groupBy("chunk").applyInArrow(lambda docs: _ngrams_of(docs, (1, 2)), schema)), f"{store}/short")
 
     def triples(documents: pa.Table, pairs: pa.Table) -> pa.Table:
         return _ngrams_of(documents, (3,), np.sort(pairs["gram"].to_numpy().view(np.uint64)))
 
     pairs = short.where("not single").select("chunk", "gram")
-    long = _stored(_kept_ngrams(chunked.groupBy("chunk").cogroup(pairs.groupBy("chunk")).applyInArrow(triples, schema)), f"{store}/long")
+    long = stored(_kept_ngrams(chunked.groupBy("chunk").cogroup(pairs.groupBy("chunk")).applyInArrow(triples, schema)), f"{store}/long")
     kept = short.unionByName(long)
     continued = kept.where("context is not null").groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("continued"))
     n_tokens, n_words = short.where("first and single").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
