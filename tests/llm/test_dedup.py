@@ -76,13 +76,24 @@ def test_simhash_is_the_majority_of_each_bit(spark):
         assert found[row["id"]] % (1 << 64) == bits
 
 
-def test_short_lines_are_compared_in_characters(spark):
+def test_lines_with_one_changed_letter_are_found(spark):
+    # From ten words on, at least four blocks are untouched.
+    texts = []
+    for i in range(60):
+        words = _words(100 + i, 10 + i)
+        texts += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:4] + ["z" + words[4][1:]] + words[5:]))]
+    removed = {r["doc_id"]: r["n_removed"] for r in lines.drop_repeated_lines(_docs(spark, texts)).collect()}
+    assert not any(removed[2 * i] for i in range(60))
+    assert sum(removed[2 * i + 1] for i in range(60)) >= 57
+
+
+def test_short_lines_are_compared_in_characters(spark, scratch):
     # Each pair differs in one word: by one letter, or by most of the line.
     texts = ["red foxes jump over lazy dogs", "red foxes jump over lazy dogz", "a b c d e f g", "a b c d e f incomprehensible"]
     docs = _docs(spark, enumerate(texts))
     nodes = docs.select(F.col("doc_id").alias("node"), F.struct("doc_id", F.xxhash64("text").alias("text_key"), F.lit(0).alias("line")).alias("first"))
     pairs = spark.createDataFrame([(0, 1), (2, 3)], "a long, b long")
-    assert [tuple(row) for row in lines._confirmed(pairs, nodes, docs).collect()] == [(0, 1)]
+    assert [tuple(row) for row in lines._confirmed(pairs, nodes, docs, scratch).collect()] == [(0, 1)]
 
 
 def test_leaks_are_found_with_few_edits_and_in_other_case(spark):
