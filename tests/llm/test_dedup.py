@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tickercast.llm import decontamination, lines, near_duplicates, passages
+from tickercast.llm import components, decontamination, lines, near_duplicates, passages
 
 SCHEMA = "doc_id long, text string, source string, component long, bucket string"
 
@@ -87,6 +87,19 @@ def test_lines_with_one_changed_letter_are_found(spark):
     assert sum(removed[2 * i + 1] for i in range(60)) >= 57
 
 
+def test_near_nodes_of_a_bucket_are_all_compared(spark, scratch):
+    # Neither node of the only link is the first, the last or the one with the most company.
+    nodes = spark.createDataFrame([(node, [1], node) for node in range(1, 10)], "node long, buckets array<long>, mark long")
+    found = components.group_similar(nodes, lambda a, b: F.abs(a - b) <= 20, lambda pairs: pairs.where("a = 4 and b = 6"), scratch)
+    assert {tuple(row) for row in found.collect()} == {(4, 4), (6, 4)}
+
+
+def test_lines_of_repeated_words_are_found(spark):
+    texts = [(1, "spam " * 300), (2, "spam " * 310), (3, "eggs " * 300), (4, "and now " + "spam " * 299), (5, "eggs " * 200)]
+    rows = lines.drop_repeated_lines(_docs(spark, texts)).collect()
+    assert {row["doc_id"]: row["n_removed"] for row in rows} == {1: 0, 2: 1, 3: 0, 4: 1, 5: 0}
+
+
 def test_short_lines_are_compared_in_characters(spark, scratch):
     # Each pair differs in one word: by one letter, or by most of the line.
     texts = ["red foxes jump over lazy dogs", "red foxes jump over lazy dogz", "a b c d e f g", "a b c d e f incomprehensible"]
