@@ -36,6 +36,8 @@ REPEAT_WINDOW = 8
 # perplexity of a short text varies more, so its margin grows with the root of 1 + SHORT_TEXT / length.
 BAND_MARGIN = 0.6
 SHORT_TEXT = 1000
+# Each byte of a slice takes dozens of bytes in arrays, in every worker of an executor at once.
+SLICE_BYTES = 1 << 20
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
 
@@ -67,14 +69,18 @@ def ngram_codes(texts: W.TextBytes) -> np.ndarray:
     return codes[place - ORDER + 1]
 
 
+def add_ngrams(totals: np.ndarray, text: pa.Array) -> None:
+    """Add the n-grams of the texts to their totals by code."""
+    for start, stop in W.slices(text, SLICE_BYTES):
+        totals += np.bincount(ngram_codes(W.text_bytes(text[start:stop])), minlength=len(totals))
+
+
 def count_ngrams(docs: DataFrame) -> DataFrame:
     """How often each n-gram occurs in all texts: (code, n)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(SYMBOLS ** ORDER, dtype=np.int64)
         for batch in batches:
-            for start, stop in W.slices(batch["text"]):
-                codes = ngram_codes(W.text_bytes(batch["text"][start:stop]))
-                totals += np.bincount(codes, minlength=len(totals))
+            add_ngrams(totals, batch["text"])
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(totals[seen])], ["code", "n"])
 
@@ -191,7 +197,7 @@ def measure_quality(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf(f"struct<{MEASURES.replace(' ', ':').replace(',:', ',')}>")
     def measures(text: pa.Array) -> pa.Array:
-        parts = [_measure(W.text_bytes(text[start:stop]), model.value) for start, stop in W.slices(text, 2 << 20)]
+        parts = [_measure(W.text_bytes(text[start:stop]), model.value) for start, stop in W.slices(text, SLICE_BYTES)]
         names = [field.split()[0] for field in MEASURES.split(", ")]
         columns = [np.concatenate(column) for column in zip(*parts)] if parts else [np.zeros(0, np.int64)] * 5 + [np.zeros(0)]
         return pa.StructArray.from_arrays([pa.array(c if c.dtype.kind == "f" else c.astype(np.int64)) for c in columns], names)
