@@ -87,6 +87,17 @@ def test_lines_with_one_changed_letter_are_found(spark):
     assert sum(removed[2 * i + 1] for i in range(60)) >= 57
 
 
+def test_long_lines_with_many_changed_words_are_found(spark):
+    texts = []
+    for i in range(40):
+        words = _words(500 + i, 100)
+        changed = [f"k{word[1:]}" if place % 14 == i % 14 else word for place, word in enumerate(words)]
+        texts += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(changed))]
+    removed = {r["doc_id"]: r["n_removed"] for r in lines.drop_repeated_lines(_docs(spark, texts)).collect()}
+    assert not any(removed[2 * i] for i in range(40))
+    assert sum(removed[2 * i + 1] for i in range(40)) >= 36
+
+
 def test_near_nodes_of_a_bucket_are_all_compared(spark, scratch):
     # Neither node of the only link is the first, the last or the one with the most company.
     nodes = spark.createDataFrame([(node, [1], node) for node in range(1, 10)], "node long, buckets array<long>, mark long")
