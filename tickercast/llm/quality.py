@@ -1,14 +1,13 @@
 """Reject documents by plain counts and by the perplexity of a character n-gram model.
 
-The model is a modified Kneser-Ney model of four characters over an alphabet of 40
-symbols: letters without case, one symbol each for digits, white space and other ASCII
-characters, and eleven for the bytes of other scripts. Spark counts the n-grams of all
-documents; there can be at most 40 ** 4 of them, which bounds the model that is built
-from the counts and sent to the tasks, whatever the size of the corpus.
+The model is a modified Kneser-Ney model of four bytes of UTF-8 text. Every letter, digit, mark and
+byte of another script counts as itself. Spark counts the n-grams of all documents. Four bytes are at most four
+characters, so their number levels off, and the model that is built from the counts and sent to the tasks
+stays small while the corpus grows.
 
 Text that repeats itself has a low perplexity and noise a high one. What is normal
 differs by language, so each language has its own lower and upper bound, taken from all
-of its documents.
+of its documents. A mark that follows every word is easily predicted, so texts full of marks are rejected by their count.
 """
 
 from __future__ import annotations
@@ -26,12 +25,13 @@ from tickercast.llm.frames import documents, fields_of, join_lookup, whole_row
 from tickercast.session import prepare
 
 ORDER = 4
-SYMBOLS = 40
-SPACE = 27
+SYMBOLS = 256
+SPACE = 0x20
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
+MAX_SYMBOLS_PERCENT = 10
 # How far a language's band reaches beyond its first and last tenth, in widths between the two. The
 # perplexity of a short text varies more, so its margin grows with the root of 1 + SHORT_TEXT / length.
 BAND_MARGIN = 0.6
@@ -42,26 +42,15 @@ SLICE_BYTES = 1 << 20
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
 
 
-def _symbol_table() -> np.ndarray:
-    table = np.full(256, 28, dtype=np.int32)
-    letters = np.arange(26)
-    table[ord("a") + letters] = table[ord("A") + letters] = letters
-    table[ord("0"):ord("9") + 1] = 26
-    table[[0x20, *range(0x09, 0x0E)]] = SPACE
-    table[128:] = 29 + np.arange(128) % 11
-    return table
-
-
-_SYMBOL_OF = _symbol_table()
 _IS_MARK = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
 def ngram_codes(texts: W.TextBytes) -> np.ndarray:
-    """For every byte, the number made of its symbol and the three before it; texts begin after white space."""
+    """For every byte, the number made of it and the three before it; texts begin after white space."""
     lengths = np.diff(texts.offsets)
     place = np.arange(len(texts.data)) + (ORDER - 1) * (1 + np.repeat(np.arange(len(texts)), lengths))
-    padded = np.full(len(texts.data) + (ORDER - 1) * (len(texts) + 1), SPACE, dtype=np.int32)
-    padded[place] = _SYMBOL_OF[texts.data]
+    padded = np.full(len(texts.data) + (ORDER - 1) * (len(texts) + 1), SPACE, dtype=np.uint32)
+    padded[place] = texts.data
     codes = padded[:len(padded) - ORDER + 1].copy()
     for shift in range(1, ORDER):
         codes *= SYMBOLS
@@ -69,22 +58,25 @@ def ngram_codes(texts: W.TextBytes) -> np.ndarray:
     return codes[place - ORDER + 1]
 
 
-def add_ngrams(totals: np.ndarray, text: pa.Array) -> None:
-    """Add the n-grams of the texts to their totals by code."""
-    for start, stop in W.slices(text, SLICE_BYTES):
-        totals += np.bincount(ngram_codes(W.text_bytes(text[start:stop])), minlength=len(totals))
+def ngram_totals(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of the texts and how often each occurs."""
+    parts = [np.unique(ngram_codes(W.text_bytes(text[start:stop])), return_counts=True) for start, stop in W.slices(text, SLICE_BYTES)]
+    if not parts:
+        return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+    codes, of = np.unique(np.concatenate([codes for codes, _ in parts]), return_inverse=True)
+    totals = np.zeros(len(codes), dtype=np.int64)
+    np.add.at(totals, of, np.concatenate([counts for _, counts in parts]))
+    return codes, totals
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
     """How often each n-gram occurs in all texts: (code, n)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(SYMBOLS ** ORDER, dtype=np.int64)
         for batch in batches:
-            add_ngrams(totals, batch["text"])
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(totals[seen])], ["code", "n"])
+            codes, totals = ngram_totals(batch["text"])
+            yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64)), pa.array(totals)], ["code", "n"])
 
-    return docs.select("text").mapInArrow(count, "code int, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -94,6 +86,7 @@ class CharacterModel:
     orders: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
     def log_probabilities(self, codes: np.ndarray, level: int = 0) -> np.ndarray:
+        codes = codes.astype(np.uint32, copy=False)
         if level == len(self.orders):
             return np.full(len(codes), -np.log10(SYMBOLS), dtype=np.float32)
         ngrams, scores, contexts, backoffs = self.orders[level]
@@ -106,18 +99,13 @@ class CharacterModel:
             rest = codes[missing]
             known = np.minimum(np.searchsorted(contexts, rest // SYMBOLS), len(contexts) - 1)
             weight = np.where(contexts[known] == rest // SYMBOLS, backoffs[known], 0)
-            lower = (rest % SYMBOLS ** (ORDER - 1 - level)).astype(codes.dtype)
-            out[missing] = weight + self.log_probabilities(lower, level + 1)
+            out[missing] = weight + self.log_probabilities(rest % SYMBOLS ** (ORDER - 1 - level), level + 1)
         return out
 
     def score_all(self, codes: np.ndarray) -> np.ndarray:
         """The log10 probability at every position, looking up each distinct n-gram once."""
-        seen = np.zeros(SYMBOLS ** ORDER, dtype=bool)
-        seen[codes] = True
-        distinct = np.flatnonzero(seen).astype(np.int32)
-        table = np.empty(len(seen), dtype=np.float32)
-        table[distinct] = self.log_probabilities(distinct)
-        return table[codes]
+        distinct, of = np.unique(codes, return_inverse=True)
+        return self.log_probabilities(distinct)[of]
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:
@@ -151,7 +139,7 @@ def kneser_ney(codes: np.ndarray, counts: np.ndarray) -> CharacterModel:
         lower = 10.0 ** model.log_probabilities(codes % SYMBOLS ** (ORDER - 1 - level), 0) if level < ORDER - 1 \
             else np.full(len(codes), 1 / SYMBOLS)
         scores = np.log10((counts - discount) / totals[of] + backoff[of] * lower) if len(codes) else np.zeros(0)
-        model.orders.insert(0, (codes.astype(np.int32), scores.astype(np.float32), contexts.astype(np.int32),
+        model.orders.insert(0, (codes.astype(np.uint32), scores.astype(np.float32), contexts.astype(np.uint32),
                                 np.log10(np.maximum(backoff, 1e-12)).astype(np.float32)))
         model = CharacterModel(model.orders)
     return model
@@ -210,8 +198,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     A document fails the base rules with fewer than 20 words or with more than 30 % of its
     words in repeated 8-word windows; a null or empty text therefore fails. Others are kept
-    if their perplexity per character lies in the band of their language; documents without
-    a language share a band. Input columns with the names of the results are replaced.
+    if they have at most one of the marks #*$%&|<> for every ten words and their perplexity per character
+    lies in the band of their language; documents without a language share a band. Input columns with the names of the results are replaced.
     """
     measured = measure_quality(docs)
     score = F.col("measures.log_perplexity")
@@ -224,11 +212,12 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     in_band = score.between(F.col("first") - margin, F.col("last") + margin)
     failed = (F.col("measures.n_words") < MIN_WORDS) | (
         100 * F.col("measures.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("measures.n_words"))
+    few_symbols = 100 * F.col("measures.n_symbols") <= MAX_SYMBOLS_PERCENT * F.col("measures.n_words")
     added = [field.split()[0] for field in MEASURES.split(", ")]
     return (
         join_lookup(measured, bands, "lang")
         .select(*fields_of("row", docs.columns, without=(*added, "base_failed", "kept")), "measures.*",
-                failed.alias("base_failed"), (~failed & in_band).alias("kept"))
+                failed.alias("base_failed"), (~failed & few_symbols & in_band).alias("kept"))
     )
 
 
