@@ -17,7 +17,7 @@ CHUNK_BYTES = 16 << 20
 
 
 def in_chunks(docs: DataFrame) -> DataFrame:
-    """The documents as (chunk, doc_id, text, rest), with each chunk in one partition.
+    """The documents as (chunk, n_chunks, doc_id, text, rest), with each chunk in one partition.
 
     `rest` packs the other columns. Documents are dealt by a hash of id and text, so a large source or a
     group of copies spreads over all chunks.
@@ -27,7 +27,7 @@ def in_chunks(docs: DataFrame) -> DataFrame:
     rest = [docs[f"`{name}`"].alias(name) for name in docs.columns if name not in ("doc_id", "text")]
     packed = F.struct(F.col("doc_id").alias("id"), *([F.struct(*rest).alias("columns")] if rest else []))
     return docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int").alias("chunk"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int").alias("chunk"), F.lit(n).alias("n_chunks"),
         F.col("doc_id").cast("long").alias("doc_id"), "text", packed.alias("rest"),
     ).repartition(n, "chunk")
 

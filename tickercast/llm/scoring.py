@@ -8,6 +8,9 @@ right that carries the state.
 The model has every single word and every run of two or three words seen at least twice, so it grows with
 the corpus and is too large for any one task. Its tables stay in Spark: each chunk of documents looks up the
 n-grams of its own texts and builds the part of the automaton that these can reach.
+
+Most n-grams of a chunk are its own, so they are many. They travel sorted, as one packed array for each part of the range
+of hashes, which takes a few bytes an n-gram instead of a row. There are as many parts as chunks, so neither outgrows a task.
 """
 
 from __future__ import annotations
@@ -16,7 +19,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickercast.llm import words as W
@@ -27,7 +31,14 @@ from tickercast.session import fresh_dir, prepare
 LEAST_COUNT = 2
 DISCOUNT = 0.75
 END = np.uint64(0x5851F42D4C957F2D)
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
+
+# The arrays packed into a row of n-grams; `first` marks one chunk of all that have the n-gram, and `known` has one bit for each
+# n-gram that the chunk asked about.
+ARRAYS = {"gram": np.uint64, "n": np.int64, "first": np.bool_, "context": np.uint64, "continued": np.float64, "known": np.uint8}
+PACKED = "part int, n_parts int, chunk int, length int, " + ", ".join(f"{name} binary" for name in ARRAYS) + ", new_tokens long, new_words long"
+# Instead of the length of n-grams: weights to add up by n-gram.
+WEIGHTS = 0
 
 
 def _tokens(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -71,8 +82,9 @@ class Automaton:
             if not len(waiting):
                 break
             key = at * len(self.words) + word[waiting]
-            hit = W.is_in(key, self.arc_keys) & (word[waiting] >= 0)
-            arc = np.searchsorted(self.arc_keys, key[hit])
+            arc = np.minimum(np.searchsorted(self.arc_keys, key), len(self.arc_keys) - 1)
+            hit = (self.arc_keys[arc] == key) & (word[waiting] >= 0) if len(self.arc_keys) else np.zeros(len(key), dtype=bool)
+            arc = arc[hit]
             score[waiting[hit]] += self.arc_scores[arc]
             score[waiting[~hit]] += self.backoff[at[~hit]]
             target[waiting[hit]] = self.arc_targets[arc]
@@ -154,74 +166,188 @@ def build_automaton(tokens: np.ndarray, offsets: np.ndarray, ngrams: Ngrams, n_t
         np.log10(np.concatenate([[1.0], left[ones], pair_left[twos]])))
 
 
-def _ngrams_of(documents: pa.Table, lengths: tuple[int, ...], pairs: np.ndarray | None = None) -> pa.Table:
-    """The distinct n-grams of a chunk: (chunk, gram, context, n), n counting only texts to learn from.
+def _pack(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones and so on: neighbours are alike in most, which compresses well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
 
-    The context is the n-gram without its last word, null for single words. If `pairs` is given, triples with
-    a pair that is not in it are left out.
-    """
-    text = documents["text"].combine_chunks()
-    learned = documents["rest"].combine_chunks().field("columns").field("learned").to_numpy(zero_copy_only=False).astype(bool)
-    found = {length: [] for length in lengths}
+
+def _unpack(packed: bytes, name: str) -> np.ndarray:
+    kind = np.dtype(ARRAYS[name])
+    return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
+
+
+def _row(part: int, n_parts: int, chunk: int, length: int, **arrays: np.ndarray) -> dict:
+    """One row of n-grams; it also says how many tokens and words it is the first to have."""
+    row = {"part": part, "n_parts": n_parts, "chunk": chunk, "length": length}
+    row |= {name: _pack(arrays[name].astype(kind, copy=False)) if name in arrays else None for name, kind in ARRAYS.items()}
+    first = arrays.get("first", np.zeros(0, dtype=bool))
+    return row | {"new_tokens": int(arrays["n"][first].sum()) if len(first) else 0, "new_words": int(first.sum())}
+
+
+def _cuts(grams: np.ndarray, n_parts: int) -> np.ndarray:
+    """Where each equal part of the range of hashes begins in sorted n-grams, and where the last one ends."""
+    parts = ((grams >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int64)
+    return np.searchsorted(parts, np.arange(n_parts + 1))
+
+
+def _rows_by_part(n_parts: int, chunk: int, length: int, **arrays: np.ndarray) -> list[dict]:
+    """Sorted n-grams dealt into the parts of the range of hashes."""
+    cuts = _cuts(arrays["gram"], n_parts)
+    return [_row(part, n_parts, chunk, length, **{name: values[cuts[part]:cuts[part + 1]] for name, values in arrays.items()})
+            for part in np.flatnonzero(np.diff(cuts)).tolist()]
+
+
+def _table(rows: list[dict]) -> pa.Table:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    return pa.Table.from_pylist(rows, pa.schema([(name, kinds[kind]) for name, kind in map(str.split, PACKED.split(", "))]))
+
+
+def _unpacked(rows: pa.Table, name: str) -> np.ndarray:
+    """An array of all rows, one after the other."""
+    return np.concatenate([np.zeros(0, ARRAYS[name]), *[_unpack(value, name) for value in rows[name].to_pylist() if value is not None]])
+
+
+def _of_length(rows: pa.Table, length: int) -> pa.Table:
+    return rows.filter(pc.equal(rows["length"], length))
+
+
+def _added(grams: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct n-grams and the sum of the weights of each."""
+    distinct, of = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(of, weights, minlength=len(distinct))
+
+
+def _learned(documents: pa.Table) -> np.ndarray:
+    return documents["rest"].combine_chunks().field("columns").field("learned").to_numpy(zero_copy_only=False).astype(bool)
+
+
+def _short_ngrams(documents: pa.Table) -> pa.Table:
+    """The distinct words and pairs of a chunk; n counts only texts to learn from."""
+    text, learned = documents["text"].combine_chunks(), _learned(documents)
+    found = {1: [], 2: []}
     for start, stop in W.slices(text, SLICE_BYTES):
         tokens, offsets = _tokens(text[start:stop])
         counts = np.repeat(learned[start:stop], np.diff(offsets))
-        for length in lengths:
+        for length, parts in found.items():
             hashes, places = _runs(tokens, offsets, length)
-            contexts = _runs(tokens, offsets, length - 1)[0] if length > 1 else hashes
-            if pairs is not None:
-                known = W.is_in(contexts, pairs)
-                places = places[known[places] & known[places + 1]]
-            found[length].append((hashes[places], contexts[places], counts[places]))
-    tables = []
+            parts.append(_added(hashes[places], counts[places]))
+    rows = []
     for length, parts in found.items():
-        hashes, contexts, counts = (np.concatenate(column) for column in zip(*parts))
-        grams, first, of = np.unique(hashes, return_index=True, return_inverse=True)
-        context = pa.array(contexts[first].view(np.int64)) if length > 1 else pa.nulls(len(grams), pa.int64())
-        tables.append(pa.table({
-            "chunk": pa.array(np.full(len(grams), documents["chunk"][0].as_py(), dtype=np.int32)), "gram": grams.view(np.int64),
-            "context": context, "n": np.bincount(of, counts, minlength=len(grams)).astype(np.int64)}))
-    return pa.concat_tables(tables)
+        grams, n = _added(*(np.concatenate(column) for column in zip(*parts)))
+        rows += _rows_by_part(documents["n_chunks"][0].as_py(), documents["chunk"][0].as_py(), length, gram=grams, n=n)
+    return _table(rows)
 
 
-def _kept_ngrams(found: DataFrame) -> DataFrame:
-    """The n-grams of the model among those of all chunks, with their total n.
-
-    `first` marks one row of each n-gram, the only one with its context; `single` marks single words.
-    """
-    everywhere = Window.partitionBy("gram")
-    total = F.sum("n").over(everywhere)
-    summed = found.select("chunk", "gram", "context", F.col("context").isNull().alias("single"), total.alias("n"),
-                          (F.min("chunk").over(everywhere) == F.col("chunk")).alias("first"))
-    return summed.where(F.col("n") >= F.when(F.col("single"), 1).otherwise(LEAST_COUNT)).withColumn("context", F.when(F.col("first"), F.col("context")))
+def _known_pairs(text: pa.Array, rows: pa.Table, n_parts: int) -> np.ndarray:
+    """The sorted pairs of a chunk that are in the model, from the bits that say so."""
+    pairs = []
+    for start, stop in W.slices(text, SLICE_BYTES):
+        hashes, places = _runs(*_tokens(text[start:stop]), 2)
+        pairs.append(hashes[places])
+    pairs = np.sort(np.concatenate(pairs))
+    pairs = np.concatenate([pairs[:1], pairs[1:][pairs[1:] != pairs[:-1]]])
+    cuts, known = _cuts(pairs, n_parts), np.zeros(len(pairs), dtype=bool)
+    for row in rows.select(["part", "known"]).to_pylist():
+        here = known[cuts[row["part"]]:cuts[row["part"] + 1]]
+        here[:] = np.unpackbits(_unpack(row["known"], "known"), count=len(here))
+    return pairs[known]
+
+
+def _triples(documents: pa.Table, pairs: pa.Table) -> pa.Table:
+    """The distinct triples of a chunk whose pairs are both in the model, and what its first pairs add to their first words."""
+    text, learned = documents["text"].combine_chunks(), _learned(documents)
+    n_parts, chunk = documents["n_chunks"][0].as_py(), documents["chunk"][0].as_py()
+    pairs = pairs.sort_by("part")
+    known, n, first = _known_pairs(text, pairs, n_parts), _unpacked(pairs, "n"), _unpacked(pairs, "first")
+    new, new_n = known[first], n[first]
+    triples, starts = [], []
+    for start, stop in W.slices(text, SLICE_BYTES):
+        tokens, offsets = _tokens(text[start:stop])
+        counts = np.repeat(learned[start:stop], np.diff(offsets))
+        words, _ = _runs(tokens, offsets, 1)
+        hashes, places = _runs(tokens, offsets, 2)
+        begins = places[W.is_in(hashes[places], new)]
+        grams, at = np.unique(hashes[begins], return_index=True)
+        starts.append((grams, words[begins[at]]))
+        is_known = np.zeros(len(tokens), dtype=bool)
+        is_known[places] = W.is_in(hashes[places], known)
+        grams, places = _runs(tokens, offsets, 3)
+        places = places[is_known[places] & is_known[places + 1]]
+        triples.append((grams[places], hashes[places], counts[places]))
+    grams, contexts, counts = (np.concatenate(column) for column in zip(*triples))
+    distinct, at, of = np.unique(grams, return_index=True, return_inverse=True)
+    pair, word = (np.concatenate(column) for column in zip(*starts))
+    pair, once = np.unique(pair, return_index=True)
+    words, weights = _added(word[once], new_n[np.searchsorted(new, pair)] - DISCOUNT)
+    return _table(_rows_by_part(n_parts, chunk, 3, gram=distinct, n=np.bincount(of, counts, minlength=len(distinct)), context=contexts[at])
+                  + _rows_by_part(n_parts, chunk, WEIGHTS, gram=words, continued=weights))
+
+
+def _kept_ngrams(rows: pa.Table) -> pa.Table:
+    """The n-grams of the model in one part, with their total n, for each chunk that has them. Triples also give weight to their pairs."""
+    out = _of_length(rows, WEIGHTS).to_pylist()
+    for length in (1, 2, 3):
+        found = _of_length(rows, length)
+        grams = _unpacked(found, "gram")
+        distinct, at, of = np.unique(grams, return_index=True, return_inverse=True)
+        n = np.bincount(of, _unpacked(found, "n"), minlength=len(distinct)).astype(np.int64)[of]
+        first = np.zeros(len(grams), dtype=bool)
+        first[at] = True
+        kept = n >= (1 if length == 1 else LEAST_COUNT)
+        start = 0
+        for row in found.select(["part", "n_parts", "chunk", "gram"]).to_pylist():
+            stop = start + len(row["gram"]) // 8
+            here = start + np.flatnonzero(kept[start:stop])
+            arrays = {"gram": grams[here], "n": n[here]} | (
+                {"first": first[here], "known": np.packbits(kept[start:stop])} if length < 3 else {"continued": np.zeros(len(here))})
+            start = stop
+            if len(here):
+                out.append(_row(row["part"], row["n_parts"], row["chunk"], length, **arrays))
+        new = first & kept
+        if length == 3 and new.any():
+            contexts, weights = _added(_unpacked(found, "context")[new], n[new] - DISCOUNT)
+            out += _rows_by_part(found["n_parts"][0].as_py(), -1, WEIGHTS, gram=contexts, continued=weights)
+    return _table(out)
+
+
+def _with_continued(rows: pa.Table) -> pa.Table:
+    """The words and pairs of one part with the weight of what continues them."""
+    weights = _of_length(rows, WEIGHTS)
+    known, total = _added(_unpacked(weights, "gram"), _unpacked(weights, "continued"))
+    out = []
+    for row in rows.filter(pc.not_equal(rows["length"], WEIGHTS)).to_pylist():
+        grams = _unpack(row["gram"], "gram")
+        continued = np.zeros(len(grams))
+        hit = W.is_in(grams, known)
+        continued[hit] = total[np.searchsorted(known, grams[hit])]
+        out.append(row | {"continued": _pack(continued)})
+    return _table(out)
 
 
 def ngrams_by_chunk(chunked: DataFrame, store: str) -> tuple[DataFrame, int, int]:
-    """For each chunk the n-grams of the model that occur in it, (chunk, gram, n, continued); all tokens and distinct words.
+    """For each chunk the n-grams of the model that occur in it, in packed rows; all tokens and distinct words.
 
     `chunked` has the column `learned`. A triple is frequent only if both of its pairs are, so triples are counted after pairs,
     which spares most of them. `store` is an unused shared folder.
     """
-    schema = "chunk int, gram long, context long, n long"
-    short = stored(_kept_ngrams(chunked.groupBy("chunk").applyInArrow(lambda docs: _ngrams_of(docs, (1, 2)), schema)), f"{store}/short")
-
-    def triples(documents: pa.Table, pairs: pa.Table) -> pa.Table:
-        return _ngrams_of(documents, (3,), np.sort(pairs["gram"].to_numpy().view(np.uint64)))
+    def kept(found: DataFrame, name: str) -> DataFrame:
+        return stored(found.groupBy("part").applyInArrow(_kept_ngrams, PACKED), f"{store}/{name}", "zstd")
 
-    pairs = short.where("not single").select("chunk", "gram")
-    long = stored(_kept_ngrams(chunked.groupBy("chunk").cogroup(pairs.groupBy("chunk")).applyInArrow(triples, schema)), f"{store}/long")
-    kept = short.unionByName(long)
-    continued = kept.where("context is not null").groupBy("context").agg(F.sum(F.col("n") - DISCOUNT).alias("continued"))
-    n_tokens, n_words = short.where("first and single").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    looked_up = kept.select("chunk", "gram", "n").join(continued.withColumnRenamed("context", "gram"), "gram", "left")
-    return looked_up.select("chunk", "gram", "n", F.coalesce("continued", F.lit(0.0)).alias("continued")), n_tokens, n_words
+    short = kept(chunked.groupBy("chunk").applyInArrow(_short_ngrams, PACKED), "short")
+    pairs = short.where("length = 2").select("part", "chunk", "n", "first", "known")
+    long = kept(chunked.groupBy("chunk").cogroup(pairs.groupBy("chunk")).applyInArrow(_triples, PACKED), "long")
+    n_tokens, n_words = short.where("length = 1").agg(*[F.coalesce(F.sum(name), F.lit(0)) for name in ("new_tokens", "new_words")]).first()
+    columns = ["part", "chunk", "length", "gram", "n", "continued"]
+    weighed = short.select(columns).unionByName(long.where(F.col("length") == WEIGHTS).select(columns)).groupBy("part").applyInArrow(_with_continued, PACKED)
+    found = weighed.unionByName(long.where("length = 3")).select("chunk", "gram", "n", "continued")
+    return found, n_tokens, n_words
 
 
 def ngrams_from(rows: pa.Table) -> Ngrams:
     """The n-grams of one chunk as sorted arrays."""
-    hashes = rows["gram"].to_numpy().view(np.uint64)
+    hashes = _unpacked(rows, "gram")
     order = np.argsort(hashes)
-    return Ngrams(hashes[order], rows["n"].to_numpy()[order], rows["continued"].to_numpy()[order])
+    return Ngrams(hashes[order], _unpacked(rows, "n")[order], _unpacked(rows, "continued")[order])
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
