@@ -33,6 +33,11 @@ def test_passages_of_an_empty_table(spark):
     assert passages.drop_repeated_passages(_docs(spark, [(1, "a")]).where("false")).count() == 0
 
 
+def test_passages_are_removed_with_one_shuffle_of_the_texts(spark):
+    plan = passages.drop_repeated_passages(_docs(spark, [(1, "a")]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 1
+
+
 def test_near_duplicates_match_brute_force(spark):
     base = _words(3, 200)
     texts = [(1, " ".join(base)), (2, " ".join(base).upper()), (3, " ".join(base[:190])), (4, " ".join(_words(4, 50))),

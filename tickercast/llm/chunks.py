@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 16 << 20
 
 
-def in_chunks(docs: DataFrame) -> DataFrame:
-    """The documents as (chunk, n_chunks, doc_id, text, rest), with each chunk in one partition.
+def with_chunks(docs: DataFrame) -> tuple[DataFrame, int]:
+    """The documents as (chunk, n_chunks, doc_id, text, rest), not moved yet, and the number of chunks.
 
     `rest` packs the other columns. Documents are dealt by a hash of id and text, so a large source or a
     group of copies spreads over all chunks.
@@ -29,7 +29,13 @@ def in_chunks(docs: DataFrame) -> DataFrame:
     return docs.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int").alias("chunk"), F.lit(n).alias("n_chunks"),
         F.col("doc_id").cast("long").alias("doc_id"), "text", packed.alias("rest"),
-    ).repartition(n, "chunk")
+    ), n
+
+
+def in_chunks(docs: DataFrame) -> DataFrame:
+    """The documents from `with_chunks`, with each chunk in one partition."""
+    chunked, n = with_chunks(docs)
+    return chunked.repartition(n, "chunk")
 
 
 def rest_of(docs: DataFrame, without: tuple[str, ...]) -> list:

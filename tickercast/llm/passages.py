@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickercast.llm import words as W
-from tickercast.llm.chunks import in_chunks, rest_of
+from tickercast.llm.chunks import rest_of, with_chunks
 from tickercast.llm.frames import documents
 from tickercast.session import prepare
 
@@ -173,11 +173,12 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     `n_removed` are replaced.
     """
     repeated = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs))
-    chunked = in_chunks(docs)
+    # Windows are found where the documents lie, so the texts are shuffled only once.
+    chunked, n_chunks = with_chunks(docs)
     owners = window_owners(chunked, repeated)
     schema = (StructType().add("doc_id", "long").add("text", "string").add("n_words", "long").add("n_removed", "long")
               .add(chunked.schema["rest"]))
-    cleaned = chunked.groupBy("chunk").cogroup(owners.groupBy("chunk")).applyInArrow(_without_repeats, schema)
+    cleaned = chunked.repartition(n_chunks, "chunk").groupBy("chunk").cogroup(owners.groupBy("chunk")).applyInArrow(_without_repeats, schema)
     return cleaned.select("doc_id", "text", *rest_of(docs, ("n_words", "n_removed")), "n_words", "n_removed")
 
 
