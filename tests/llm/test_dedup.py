@@ -81,6 +81,13 @@ def test_simhash_is_the_majority_of_each_bit(spark):
         assert found[row["id"]] % (1 << 64) == bits
 
 
+def test_lines_of_too_unequal_length_are_not_compared(spark):
+    # Of 100 characters 15 may be edited.
+    pairs = spark.createDataFrame([((7, 100), (7, 85)), ((7, 84), (7, 100)), ((0, 100), (-1, 100))],
+                                  "a struct<simhash:long,characters:int>, b struct<simhash:long,characters:int>")
+    assert [row[0] for row in pairs.select(lines.may_be_similar(F.col("a"), F.col("b"))).collect()] == [True, False, False]
+
+
 def test_lines_with_one_changed_letter_are_found(spark):
     # From ten words on, at least four blocks are untouched.
     texts = []
