@@ -15,6 +15,7 @@ of hashes, which takes a few bytes an n-gram instead of a row. There are as many
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,14 +25,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickercast.llm import words as W
-from tickercast.llm.chunks import in_chunks
+from tickercast.llm.chunks import with_chunks
 from tickercast.llm.frames import documents, stored
-from tickercast.session import fresh_dir, prepare
+from tickercast.session import fresh_dir, prepare, scratch_dir
 
 LEAST_COUNT = 2
 DISCOUNT = 0.75
 END = np.uint64(0x5851F42D4C957F2D)
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+RUN = 64
 
 # The arrays packed into a row of n-grams; `first` marks one chunk of all that have the n-gram, and `known` has one bit for each
 # n-gram that the chunk asked about.
@@ -39,6 +41,8 @@ ARRAYS = {"gram": np.uint64, "n": np.int64, "first": np.bool_, "context": np.uin
 PACKED = "part int, n_parts int, chunk int, length int, " + ", ".join(f"{name} binary" for name in ARRAYS) + ", new_tokens long, new_words long"
 # Instead of the length of n-grams: weights to add up by n-gram.
 WEIGHTS = 0
+# The same by context of a triple.
+CONTEXTS = -1
 
 
 def _tokens(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,20 +96,22 @@ class Automaton:
         return score, target
 
     def score(self, tokens: np.ndarray, offsets: np.ndarray, alone: np.ndarray) -> np.ndarray:
-        """The log-probability of each text: all texts advance together, one word at a time."""
-        numbers = self.numbers(tokens)
-        lengths = np.diff(offsets)
-        order = np.argsort(-lengths, kind="stable")
-        starts, ends = offsets[:-1][order], -np.sort(-lengths)
-        total, state = np.zeros(len(order)), np.zeros(len(order), dtype=np.int64)
-        alive = np.searchsorted(-ends, -np.arange(ends[0] if len(ends) else 0), side="left")
-        for step, n in enumerate(alive):
-            at = starts[:n] + step
-            gained, state[:n] = self.read(state[:n], numbers[at], alone[at])
-            total[:n] += gained
-        out = np.empty(len(order))
-        out[order] = total
-        return out
+        """The log-probability of each text.
+
+        The state after two words follows from these alone. So texts are cut into runs that advance together, one word at a
+        time, and a run that continues a text first reads the two words before it.
+        """
+        numbers, lengths = self.numbers(tokens), np.diff(offsets)
+        n_runs = -(-lengths // RUN)
+        text = np.repeat(np.arange(len(lengths)), n_runs)
+        place = np.arange(len(text)) - (np.cumsum(n_runs) - n_runs)[text]
+        starts, ends = offsets[text] + RUN * place, offsets[text + 1]
+        gained, state = np.zeros(len(tokens)), np.zeros(len(text), dtype=np.int64)
+        for step in range(-2, RUN):
+            here = np.flatnonzero(place > 0 if step < 0 else starts + step < ends)
+            at = starts[here] + step
+            gained[at], state[here] = self.read(state[here], numbers[at], alone[at])
+        return np.bincount(np.repeat(np.arange(len(lengths)), lengths), gained, minlength=len(lengths))
 
 
 @dataclass
@@ -167,19 +173,33 @@ def build_automaton(tokens: np.ndarray, offsets: np.ndarray, ngrams: Ngrams, n_t
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """The first bytes of all values, then the second ones and so on: neighbours are alike in most, which compresses well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    """The first bytes of all values, then the second ones and so on: neighbours are alike in most, which compresses well.
+
+    Their number comes first.
+    """
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _n_packed(packed: bytes) -> int:
+    return int.from_bytes(packed[:8], "little")
 
 
 def _unpack(packed: bytes, name: str) -> np.ndarray:
-    kind = np.dtype(ARRAYS[name])
-    return np.ascontiguousarray(np.frombuffer(packed, dtype=np.uint8).reshape(kind.itemsize, -1).T).view(kind).ravel()
+    kind, n = np.dtype(ARRAYS[name]), _n_packed(packed)
+    planes = np.frombuffer(pa.decompress(packed[8:], n * kind.itemsize, codec="zstd"), dtype=np.uint8)
+    values = np.ascontiguousarray(planes.reshape(kind.itemsize, n).T).view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if name == "gram" else values
 
 
 def _row(part: int, n_parts: int, chunk: int, length: int, **arrays: np.ndarray) -> dict:
     """One row of n-grams; it also says how many tokens and words it is the first to have."""
     row = {"part": part, "n_parts": n_parts, "chunk": chunk, "length": length}
-    row |= {name: _pack(arrays[name].astype(kind, copy=False)) if name in arrays else None for name, kind in ARRAYS.items()}
+    packed = dict(arrays)
+    if "gram" in arrays:
+        # Steps between sorted hashes are smaller than the hashes.
+        packed["gram"] = np.diff(arrays["gram"], prepend=np.uint64(0))
+    row |= {name: _pack(packed[name].astype(kind, copy=False)) if name in packed else None for name, kind in ARRAYS.items()}
     first = arrays.get("first", np.zeros(0, dtype=bool))
     return row | {"new_tokens": int(arrays["n"][first].sum()) if len(first) else 0, "new_words": int(first.sum())}
 
@@ -217,12 +237,37 @@ def _added(grams: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return distinct, np.bincount(of, weights, minlength=len(distinct))
 
 
+def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of each chunk in a batch as one compressed value."""
+    for batch in batches:
+        chunk = batch["chunk"].to_numpy()
+        order = np.argsort(chunk, kind="stable")
+        chunks, starts = np.unique(chunk[order], return_index=True)
+        packed = []
+        for rows in np.split(order, starts[1:]) if len(chunks) else []:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(batch.take(pa.array(rows)))
+            packed.append(sink.getvalue().to_pybytes())
+        yield pa.record_batch({"chunk": pa.array(chunks, pa.int32()), "documents": pa.array(packed, pa.binary())})
+
+
+def _documents_in(rows: pa.Table) -> pa.Table:
+    return pa.concat_tables([pa.ipc.open_stream(packed).read_all() for packed in rows["documents"].to_pylist()])
+
+
+def packed_documents(chunked: DataFrame) -> DataFrame:
+    """The documents of `with_chunks` as rows (chunk, documents), which take about half the space when they move."""
+    return chunked.mapInArrow(_pack_documents, "chunk int, documents binary")
+
+
 def _learned(documents: pa.Table) -> np.ndarray:
     return documents["rest"].combine_chunks().field("columns").field("learned").to_numpy(zero_copy_only=False).astype(bool)
 
 
-def _short_ngrams(documents: pa.Table) -> pa.Table:
+def _short_ngrams(packed: pa.Table) -> pa.Table:
     """The distinct words and pairs of a chunk; n counts only texts to learn from."""
+    documents = _documents_in(packed)
     text, learned = documents["text"].combine_chunks(), _learned(documents)
     found = {1: [], 2: []}
     for start, stop in W.slices(text, SLICE_BYTES):
@@ -253,8 +298,12 @@ def _known_pairs(text: pa.Array, rows: pa.Table, n_parts: int) -> np.ndarray:
     return pairs[known]
 
 
-def _triples(documents: pa.Table, pairs: pa.Table) -> pa.Table:
-    """The distinct triples of a chunk whose pairs are both in the model, and what its first pairs add to their first words."""
+def _triples(packed: pa.Table, pairs: pa.Table) -> pa.Table:
+    """The distinct triples of a chunk whose pairs are both in the model, and what its first pairs add to their first words.
+
+    The context of a triple is the place of its first pair among those of the chunk that are in the model.
+    """
+    documents = _documents_in(packed)
     text, learned = documents["text"].combine_chunks(), _learned(documents)
     n_parts, chunk = documents["n_chunks"][0].as_py(), documents["chunk"][0].as_py()
     pairs = pairs.sort_by("part")
@@ -276,15 +325,16 @@ def _triples(documents: pa.Table, pairs: pa.Table) -> pa.Table:
         triples.append((grams[places], hashes[places], counts[places]))
     grams, contexts, counts = (np.concatenate(column) for column in zip(*triples))
     distinct, at, of = np.unique(grams, return_index=True, return_inverse=True)
+    contexts = np.searchsorted(known, contexts[at])
     pair, word = (np.concatenate(column) for column in zip(*starts))
     pair, once = np.unique(pair, return_index=True)
     words, weights = _added(word[once], new_n[np.searchsorted(new, pair)] - DISCOUNT)
-    return _table(_rows_by_part(n_parts, chunk, 3, gram=distinct, n=np.bincount(of, counts, minlength=len(distinct)), context=contexts[at])
+    return _table(_rows_by_part(n_parts, chunk, 3, gram=distinct, n=np.bincount(of, counts, minlength=len(distinct)), context=contexts)
                   + _rows_by_part(n_parts, chunk, WEIGHTS, gram=words, continued=weights))
 
 
 def _kept_ngrams(rows: pa.Table) -> pa.Table:
-    """The n-grams of the model in one part, with their total n, for each chunk that has them. Triples also give weight to their pairs."""
+    """The n-grams of the model in one part, with their total n, for each chunk that has them. Triples also give weight to their contexts."""
     out = _of_length(rows, WEIGHTS).to_pylist()
     for length in (1, 2, 3):
         found = _of_length(rows, length)
@@ -294,22 +344,32 @@ def _kept_ngrams(rows: pa.Table) -> pa.Table:
         first = np.zeros(len(grams), dtype=bool)
         first[at] = True
         kept = n >= (1 if length == 1 else LEAST_COUNT)
+        contexts = _unpacked(found, "context")
         start = 0
         for row in found.select(["part", "n_parts", "chunk", "gram"]).to_pylist():
-            stop = start + len(row["gram"]) // 8
+            stop = start + _n_packed(row["gram"])
             here = start + np.flatnonzero(kept[start:stop])
             arrays = {"gram": grams[here], "n": n[here]} | (
                 {"first": first[here], "known": np.packbits(kept[start:stop])} if length < 3 else {"continued": np.zeros(len(here))})
             start = stop
             if len(here):
                 out.append(_row(row["part"], row["n_parts"], row["chunk"], length, **arrays))
-        new = first & kept
-        if length == 3 and new.any():
-            contexts, weights = _added(_unpacked(found, "context")[new], n[new] - DISCOUNT)
-            out += _rows_by_part(found["n_parts"][0].as_py(), -1, WEIGHTS, gram=contexts, continued=weights)
+            if length == 3:
+                new = here[first[here]]
+                out.append(_row(row["part"], row["n_parts"], row["chunk"], CONTEXTS, context=contexts[new], continued=n[new] - DISCOUNT))
     return _table(out)
 
 
+def _pair_weights(pairs: pa.Table, added: pa.Table) -> pa.Table:
+    """What the triples counted for a chunk add to their first pairs."""
+    if not len(added):
+        return _table([])
+    grams = _unpacked(pairs.sort_by("part"), "gram")
+    weights = np.bincount(_unpacked(added, "context").astype(np.int64), _unpacked(added, "continued"), minlength=len(grams))
+    continued = np.flatnonzero(weights)
+    return _table(_rows_by_part(added["n_parts"][0].as_py(), added["chunk"][0].as_py(), WEIGHTS, gram=grams[continued], continued=weights[continued]))
+
+
 def _with_continued(rows: pa.Table) -> pa.Table:
     """The words and pairs of one part with the weight of what continues them."""
     weights = _of_length(rows, WEIGHTS)
@@ -330,15 +390,22 @@ def ngrams_by_chunk(chunked: DataFrame, store: str) -> tuple[DataFrame, int, int
     `chunked` has the column `learned`. A triple is frequent only if both of its pairs are, so triples are counted after pairs,
     which spares most of them. `store` is an unused shared folder.
     """
-    def kept(found: DataFrame, name: str) -> DataFrame:
-        return stored(found.groupBy("part").applyInArrow(_kept_ngrams, PACKED), f"{store}/{name}", "zstd")
-
-    short = kept(chunked.groupBy("chunk").applyInArrow(_short_ngrams, PACKED), "short")
-    pairs = short.where("length = 2").select("part", "chunk", "n", "first", "known")
-    long = kept(chunked.groupBy("chunk").cogroup(pairs.groupBy("chunk")).applyInArrow(_triples, PACKED), "long")
-    n_tokens, n_words = short.where("length = 1").agg(*[F.coalesce(F.sum(name), F.lit(0)) for name in ("new_tokens", "new_words")]).first()
-    columns = ["part", "chunk", "length", "gram", "n", "continued"]
-    weighed = short.select(columns).unionByName(long.where(F.col("length") == WEIGHTS).select(columns)).groupBy("part").applyInArrow(_with_continued, PACKED)
+    def kept(found: DataFrame, path: str) -> DataFrame:
+        return stored(found.groupBy("part").applyInArrow(_kept_ngrams, PACKED), path)
+
+    packed = packed_documents(chunked)
+    with scratch_dir(chunked.sparkSession, "short-ngrams") as scratch:
+        short = kept(packed.groupBy("chunk").applyInArrow(_short_ngrams, PACKED), f"{scratch}/short")
+        pairs = short.where("length = 2")
+        long = kept(packed.groupBy("chunk").cogroup(pairs.select("part", "chunk", "n", "first", "known").groupBy("chunk"))
+                    .applyInArrow(_triples, PACKED), f"{store}/long")
+        n_tokens, n_words = short.where("length = 1").agg(*[F.coalesce(F.sum(name), F.lit(0)) for name in ("new_tokens", "new_words")]).first()
+        added = long.where(F.col("length") == CONTEXTS).select("n_parts", "chunk", "context", "continued")
+        weights = stored(pairs.select("part", "chunk", "gram").groupBy("chunk").cogroup(added.groupBy("chunk"))
+                         .applyInArrow(_pair_weights, PACKED), f"{scratch}/weights")
+        columns = ["part", "chunk", "length", "gram", "n", "continued"]
+        weights = weights.select(columns).unionByName(long.where(F.col("length") == WEIGHTS).select(columns))
+        weighed = stored(short.select(columns).unionByName(weights).groupBy("part").applyInArrow(_with_continued, PACKED), f"{store}/weighed")
     found = weighed.unionByName(long.where("length = 3")).select("chunk", "gram", "n", "continued")
     return found, n_tokens, n_words
 
@@ -358,10 +425,11 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     empty one: its end alone.
     """
     store = fresh_dir(docs.sparkSession, "language-model")
-    chunked = in_chunks(docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learned")))
+    chunked, _ = with_chunks(docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learned")))
     found, n_tokens, n_words = ngrams_by_chunk(chunked, store)
 
-    def score(documents: pa.Table, rows: pa.Table) -> pa.Table:
+    def score(packed: pa.Table, rows: pa.Table) -> pa.Table:
+        documents = _documents_in(packed)
         ngrams = ngrams_from(rows)
         text = documents["text"].combine_chunks()
         columns = []
@@ -376,7 +444,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         return pa.table({"doc_id": documents["doc_id"], "n_tokens": tokens.astype(np.int64), "n_known": known.astype(np.int64),
                          "train_tokens": np.full(len(tokens), n_tokens, dtype=np.int64), "base_score": base, "score": full})
 
-    return chunked.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
+    return packed_documents(chunked).groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
